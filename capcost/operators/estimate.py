@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from capcost import config as C
 from capcost import schemas
+from capcost import session as S
 from capcost.functions import columns as X
 
 SERIES = ["name", "metric_name"]
@@ -179,6 +180,7 @@ BRANCH_OUTPUT = T.StructType(
 
 
 def _replay_input(metrics: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    S.ensure_importable(metrics.sparkSession)
     return trailing_stats(metrics, cfg)
 
 
@@ -243,7 +245,7 @@ def utilisation_target_search(
     )
     tarr = np.asarray(targets)
 
-    def search(key, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         covered = np.ones(len(targets), dtype=bool)
         uncovered = np.zeros(len(targets), dtype=np.int64)
         for pdf, est, _, _ in _replay_batches(batches, targets, cfg):

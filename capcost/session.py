@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Settings every session running the job should have. Times are UTC, adaptive
@@ -40,5 +43,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def store_root(spark: SparkSession) -> str:
     """Root folder of the tables the job writes: `spark.capcost.store` when set,
-    else the session's warehouse folder."""
-    return spark.conf.get(STORE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    else a folder in the cluster's shared checkpoint folder, else the session's
+    warehouse folder."""
+    own = spark.conf.get(STORE_CONF, None)
+    if own:
+        return own
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return f"{shared.rstrip('/')}/capcost-store"
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Python steps created after this call carry the package's parent folder on
+    their PYTHONPATH. On a cluster whose executors have the package installed
+    (or shipped with --py-files) this changes nothing.
+    """
+    env = spark.sparkContext.environment
+    here = str(Path(__file__).resolve().parent.parent)
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([here, *paths])

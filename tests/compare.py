@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -19,9 +21,16 @@ def duck(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _naive_utc(df: pd.DataFrame) -> pd.DataFrame:
+    """Timestamps as naive UTC datetimes, dates as midnight datetimes."""
     for c in df.columns:
         if isinstance(df[c].dtype, pd.DatetimeTZDtype):
             df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        elif df[c].dtype == object:
+            sample = df[c].dropna()
+            if len(sample) and isinstance(sample.iloc[0], datetime.date):
+                df[c] = pd.to_datetime(df[c])
+        if pd.api.types.is_datetime64_any_dtype(df[c]):
+            df[c] = df[c].astype("datetime64[us]")
     return df
 
 
