@@ -22,6 +22,7 @@ from capcost.operators import profile, utilisation
 from capcost.plans import run as R
 from capcost.sources import tables as T
 from capcost.sources.store import TableStore
+from capcost.streaming import queries as Q
 
 # Defaults of the parameterised jobs.
 LIST_METRIC = C.CONSUMED_READ
@@ -430,3 +431,54 @@ def consumption_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return profile.consumption_forecast(_metrics(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each job streams one input table through its streaming query until the
+# table is fully read (available-now trigger) and returns the query's output
+# table as it then stands.
+
+
+def _stream_source(folder: str, table: str) -> str:
+    """A path pattern naming exactly one table for the file stream source."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
+def streaming_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore.for_run(spark)
+    q = Q.start_rollup(spark, _stream_source(folder, "datapoints"), store, "minute_rollup",
+                       Q.new_checkpoint(spark, "minute_rollup"), C.CONSUMED_METRICS, C.CONSUMED_PERIOD_SECONDS)
+    q.awaitTermination()
+    return Q.read_rollup(store, "minute_rollup", C.SUM)
+
+
+def streaming_hourly_provisioned(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore.for_run(spark)
+    q = Q.start_rollup(spark, _stream_source(folder, "datapoints"), store, "provisioned_hour",
+                       Q.new_checkpoint(spark, "provisioned_hour"), C.PROVISIONED_METRICS, C.PROVISIONED_PERIOD_SECONDS)
+    q.awaitTermination()
+    return Q.read_rollup(store, "provisioned_hour", C.AVERAGE)
+
+
+def streaming_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore.for_run(spark)
+    q = Q.start_hourly_cost(spark, _stream_source(folder, "metrics"), store, "hourly_cost", Q.new_checkpoint(spark, "hourly_cost"))
+    q.awaitTermination()
+    return Q.read_hourly_cost(store, "hourly_cost")
+
+
+def streaming_dedup_datapoints(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore.for_run(spark)
+    output = store.table_path("datapoints_once")
+    q = Q.start_dedup(spark, _stream_source(folder, "datapoints"), output, Q.new_checkpoint(spark, "datapoints_once"))
+    q.awaitTermination()
+    return Q.read_dedup(spark, output)
+
+
+def streaming_capacity_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    store = TableStore.for_run(spark)
+    q = Q.start_capacity_estimate(spark, _stream_source(folder, "metrics"), store, "estimate_updates",
+                                  Q.new_checkpoint(spark, "estimate_updates"))
+    q.awaitTermination()
+    return Q.read_capacity_estimate(store, "estimate_updates")

@@ -73,3 +73,7 @@ EXACT_TABLE_WEIGHTS_SQL = f"""
 SELECT table_name, sum(value) AS weight FROM datapoints
 WHERE metric_name IN {CONSUMED} AND value IS NOT NULL GROUP BY table_name
 """
+
+DISTINCT_DATAPOINTS_SQL = f"""
+SELECT DISTINCT {COLUMNS} FROM datapoints
+"""

@@ -34,11 +34,12 @@ def build_session(master: str | None = None, app_name: str = "capcost", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`);
+    where none is named, a folder inside the session's warehouse folder."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return path
+    if path:
+        return path
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
 def store_root(spark: SparkSession) -> str:
