@@ -179,9 +179,20 @@ BRANCH_OUTPUT = T.StructType(
 )
 
 
+def replay_partitions(spark) -> int:
+    """Partitions of the replay: the session's shuffle partitions, at least the
+    cluster's cores. The count is fixed on purpose: the rows are few bytes but
+    each costs Python time, so adaptive execution must not merge the partitions
+    into a handful of tasks by size."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _replay_input(metrics: DataFrame, cfg: C.CostConfig) -> DataFrame:
-    S.ensure_importable(metrics.sparkSession)
-    return trailing_stats(metrics, cfg)
+    spark = metrics.sparkSession
+    S.ensure_importable(spark)
+    # One hash partitioning on the series key serves the window and the grouped map.
+    spread = consumed_rows(metrics).repartition(replay_partitions(spark), *SERIES)
+    return trailing_stats(spread, cfg)
 
 
 def estimate_capacity(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
