@@ -83,12 +83,20 @@ def rollup_range(
 # ---------------------------------------------------------------- requests and ingestion
 
 
+def _checked_with_quarantine(spark: SparkSession, checked: DataFrame, table: str, passed: str) -> DataFrame:
+    """Store the checked rows once, then the failing ones as `<table>_quarantine`
+    (read from the stored copy, not recomputed); return the stored rows."""
+    store = TableStore.for_run(spark)
+    store.overwrite(table, checked)
+    stored = store.read(table, checked.schema)
+    store.overwrite(f"{table}_quarantine", stored.where(~F.col(passed)))
+    return stored
+
+
 def run_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Validated requests; the rejected ones are also stored as a quarantine table."""
     checked = requests.request_validation(T.run_requests(spark, folder))
-    store = TableStore.for_run(spark)
-    store.overwrite("rejected_requests", checked.where(~F.col("valid")))
-    return checked
+    return _checked_with_quarantine(spark, checked, "run_requests_checked", "valid")
 
 
 def _first_request(spark, folder):
@@ -181,9 +189,7 @@ def metrics_distinct(spark: SparkSession, folder: str) -> DataFrame:
 def metrics_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Checked rows; failing rows are also stored as a quarantine table."""
     checked = quality.metrics_validation(_metrics(spark, folder))
-    store = TableStore.for_run(spark)
-    store.overwrite("metrics_quarantine", checked.where(~F.col("ok")))
-    return checked
+    return _checked_with_quarantine(spark, checked, "metrics_checked", "ok")
 
 
 def off_hour_provisioned_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,9 +218,7 @@ def name_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def datapoints_validation(spark: SparkSession, folder: str, span_start: datetime = SPAN_START, span_end: datetime = SPAN_END) -> DataFrame:
     """Checked observations; rejected ones are also stored as a quarantine table."""
     checked = raw.datapoints_validation(T.datapoints(spark, folder), span_start, span_end)
-    store = TableStore.for_run(spark)
-    store.overwrite("datapoints_quarantine", checked.where(~F.col("ok")))
-    return checked
+    return _checked_with_quarantine(spark, checked, "datapoints_checked", "ok")
 
 
 def datapoints_dedup(spark: SparkSession, folder: str) -> DataFrame:
