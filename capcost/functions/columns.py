@@ -25,10 +25,15 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.unix_micros(col(ts)) / F.lit(1_000_000.0)
 
 
+def _floor_micros(ts: str | Column, period_micros: int) -> Column:
+    """Epoch microseconds of `ts` rounded down to a multiple of `period_micros`, in integer arithmetic."""
+    us = F.unix_micros(col(ts))
+    return us - F.pmod(us, F.lit(period_micros))
+
+
 def floor_to(ts: str | Column, seconds: int) -> Column:
     """Start of the `seconds`-long period holding `ts`; periods are aligned to the epoch."""
-    micros = F.lit(seconds * 1_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(col(ts)) / micros) * micros)
+    return F.timestamp_micros(_floor_micros(ts, seconds * 1_000_000))
 
 
 def hour_start(ts: str | Column) -> Column:
@@ -39,19 +44,28 @@ def minute_start(ts: str | Column) -> Column:
     return floor_to(ts, 60)
 
 
+DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
+
+
+def _utc_days(ts: str | Column) -> Column:
+    """Whole days since the epoch (exact: the dividend is a multiple of a day)."""
+    return (_floor_micros(ts, DAY_MICROS) / F.lit(DAY_MICROS)).cast("int")
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of `ts` in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(_utc_days(ts))
 
 
 def utc_hour_of_day(ts: str | Column) -> Column:
-    return F.pmod(F.floor(F.unix_micros(col(ts)) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    hours = (_floor_micros(ts, HOUR_MICROS) / F.lit(HOUR_MICROS)).cast("bigint")
+    return F.pmod(hours, F.lit(24)).cast("int")
 
 
 def utc_weekday(ts: str | Column) -> Column:
     """ISO weekday in UTC, 1 = Monday .. 7 = Sunday (1970-01-01 was a Thursday)."""
-    days = F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000))
-    return (F.pmod(days + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
+    return (F.pmod(_utc_days(ts) + F.lit(3), F.lit(7)) + F.lit(1)).cast("int")
 
 
 def parse_utc_timestamp(text: str | Column) -> Column:
