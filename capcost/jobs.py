@@ -280,6 +280,10 @@ def scale_in_events(spark: SparkSession, folder: str) -> DataFrame:
     return estimate.scale_in_events(_metrics(spark, folder))
 
 
+def scale_out_events(spark: SparkSession, folder: str) -> DataFrame:
+    return estimate.scale_out_events(_metrics(spark, folder))
+
+
 def estimator_branches(spark: SparkSession, folder: str) -> DataFrame:
     return estimate.estimator_branches(_metrics(spark, folder))
 

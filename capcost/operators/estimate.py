@@ -174,6 +174,8 @@ BRANCH_OUTPUT = T.StructType(
     + [
         T.StructField("i", T.LongType()),
         T.StructField("prev_estunit", T.DoubleType()),
+        T.StructField("prev2_min", T.LongType()),
+        T.StructField("prev2_max", T.LongType()),
         T.StructField("branch", T.StringType()),
     ]
 )
@@ -213,7 +215,7 @@ def estimate_with_branches(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) ->
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf, est, before, rule in _replay_batches(batches, (utilisation,), cfg):
-            yield pdf[schemas.ESTIMATE_COLUMNS[:-1] + ["i"]].assign(
+            yield pdf[schemas.ESTIMATE_COLUMNS[:-1] + ["i", "prev2_min", "prev2_max"]].assign(
                 estunit=est[:, 0], prev_estunit=before[:, 0], branch=names[rule[:, 0]]
             )[[f.name for f in BRANCH_OUTPUT.fields]]
 
@@ -300,3 +302,24 @@ def scale_in_events(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFr
             (F.col("prev_estunit") - F.col("estunit")).alias("drop"),
         )
     )
+
+
+def scale_out_events(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
+    """Rows whose estimate the scale-out rule decided, with the two trailing
+    rates that triggered it and how far the estimate rose; these explain the
+    peaks of the replayed capacity."""
+    return (
+        estimate_with_branches(metrics, cfg)
+        .where(F.col("branch") == "scale_out")
+        .select(
+            "name",
+            "metric_name",
+            "timestamp",
+            "i",
+            F.col("prev2_min").alias("rate_min"),
+            F.col("prev2_max").alias("rate_max"),
+            "prev_estunit",
+            "estunit",
+            (F.col("estunit") - F.col("prev_estunit")).alias("rise"),
+        )
+    )

@@ -59,7 +59,7 @@ est_rec(target, name, metric_name, i, estunit, prev_estunit, last_dec, branch) A
 ),
 estimate AS (
     SELECT r.target, p.metric_name, p.statistic, p."timestamp", p.name, p.unit, p.unitps, r.estunit,
-           p.i, r.prev_estunit, r.branch
+           p.i, r.prev_estunit, r.branch, p.prev2_min, p.prev2_max
     FROM est_pos p JOIN est_rec r ON p.name = r.name AND p.metric_name = r.metric_name AND p.i = r.i
 )"""
 
@@ -106,3 +106,10 @@ SELECT name, metric_name,
        max(short) FILTER (WHERE target = 70) AS uncovered_rows
 FROM per_target GROUP BY name, metric_name
 """
+
+SCALE_OUT_EVENTS_SQL = f"""
+WITH RECURSIVE {ESTIMATE_CTES}
+SELECT name, metric_name, "timestamp", i, prev2_min AS rate_min, prev2_max AS rate_max, prev_estunit, estunit,
+       estunit - prev_estunit AS rise
+FROM estimate WHERE branch = 'scale_out'
+"""

@@ -69,6 +69,34 @@ COST_COMPARISON = T.StructType(
     ]
 )
 
+MODE_RECOMMENDATION = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("basetable", T.StringType()),
+        T.StructField("provisionedcost", T.DoubleType()),
+        T.StructField("ondemandcost", T.DoubleType()),
+        T.StructField("currentmode", T.StringType()),
+        T.StructField("purposedmode", T.StringType()),
+        T.StructField("diff", T.DoubleType()),
+        T.StructField("estcost", T.DoubleType()),
+        T.StructField("currentcost", T.DoubleType()),
+    ]
+)
+
+# Metrics rows after the checks: each row with whether it passed and why not.
+CHECKED_METRICS = T.StructType(
+    METRICS.fields + [T.StructField("ok", T.BooleanType()), T.StructField("reason", T.StringType())]
+)
+
+RUN_LOG = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 TABLES = {
     "metrics": METRICS,
     "metrics_batch": METRICS,
