@@ -83,6 +83,18 @@ MODE_RECOMMENDATION = T.StructType(
     ]
 )
 
+RESERVED_COST = T.StructType(
+    [T.StructField("metric_name", T.StringType())]
+    + [
+        T.StructField(c, T.DoubleType())
+        for c in (
+            "estmax", "estmin", "estavg", "max", "min", "avg",
+            "estreservedcost", "estnormalcost", "reservedcost", "normalcost",
+            "totalestreservedcost", "totalestnormalcost", "totalreservedcost", "totalnormalcost",
+        )
+    ]
+)
+
 # Metrics rows after the checks: each row with whether it passed and why not.
 CHECKED_METRICS = T.StructType(
     METRICS.fields + [T.StructField("ok", T.BooleanType()), T.StructField("reason", T.StringType())]
