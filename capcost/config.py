@@ -56,6 +56,11 @@ class CostConfig:
     scale_out_rows: int = 2
     scale_in_rows: int = 15
     cooldown_rows: int = 60
+    # How the replay is spread over tasks; results do not depend on these.
+    # A series with more rows than `replay_split_rows` is replayed in parallel
+    # chunks of `replay_chunk_seconds` each (UTC, aligned to the epoch).
+    replay_split_rows: int = 1_000_000
+    replay_chunk_seconds: int = 86_400
 
     def with_utilisation(self, utilisation: int) -> "CostConfig":
         return replace(self, utilisation=utilisation)

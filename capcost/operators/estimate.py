@@ -13,18 +13,29 @@ s(x) = x / utilisation * 100:
 
 Everything that is not recursive -- position, units per second and the trailing
 minimum and maxima -- is computed by Spark window functions. Only the
-recursion runs in Python: one grouped-map pass that streams each series
-through in timestamp order, in Arrow batches, carrying three numbers of state
-from row to row. The window and the grouped map share one hash partitioning
-on the series key and one sort, so the replay adds no shuffle of its own.
-
-A series holds at most one row per minute of the collected span (plus repeated
-deliveries), so its length is bounded by the span, not by the size of the
-account; series are replayed in parallel.
+recursion runs in Python, in grouped-map passes that stream rows in Arrow
+batches and carry three numbers of state from row to row.
+
+The unit of parallel work is a chunk of a series. A series of ordinary length
+is one chunk. A series with more rows than `replay_split_rows` (or than a
+share of all rows, so that at most `MAX_SPLIT_SERIES` series are split) is cut
+into UTC time chunks, so one very large series does not land in one task:
+
+1. every chunk but a series' last is summarised as a transfer -- its exit
+   state for every possible entry state (see `chunk_state`);
+2. per series, the transfers are composed in order, a few rows per chunk,
+   giving each chunk its exact entry state;
+3. every chunk is replayed from its entry state, all in parallel.
+
+The rows are shuffled once, on (series, chunk); windows, transfers and the
+replay all run on that partitioning. A chunk's first fifteen rows take their
+trailing rates from the last fifteen rows before the chunk, carried over as a
+small per-chunk array. The result is identical to a sequential replay.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -37,6 +48,7 @@ from capcost import config as C
 from capcost import schemas
 from capcost import session as S
 from capcost.functions import columns as X
+from capcost.operators import chunk_state as CS
 
 SERIES = ["name", "metric_name"]
 ORDER = ["timestamp", "unit", "statistic"]
@@ -63,14 +75,208 @@ def normalised_units(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataF
 def trailing_stats(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
     """Per consumed row: position i in its series, unitps, and the min and max of
     the previous two and the max of the previous fifteen unitps (rows, not minutes)."""
-    w = series_window()
-    return (
-        normalised_units(metrics, cfg)
-        .withColumn("i", F.row_number().over(w) - 1)
-        .withColumn("prev2_min", F.min("unitps").over(w.rowsBetween(-cfg.scale_out_rows, -1)))
-        .withColumn("prev2_max", F.max("unitps").over(w.rowsBetween(-cfg.scale_out_rows, -1)))
-        .withColumn("prev15_max", F.max("unitps").over(w.rowsBetween(-cfg.scale_in_rows, -1)))
+    return replay_rows(metrics, cfg).select(
+        *schemas.METRICS_COLUMNS, "unitps", "i", "prev2_min", "prev2_max", "prev15_max"
+    )
+
+
+# ---------------------------------------------------------------- chunks of a series
+
+# Most series the replay splits into chunks. The split threshold is at least
+# total rows / MAX_SPLIT_SERIES, which bounds the list of split series that is
+# broadcast to every task.
+MAX_SPLIT_SERIES = 10_000
+
+
+def _split_series(rows: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    """Series long enough to be replayed in chunks, with a `split` flag."""
+    counts = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    threshold = F.greatest(F.lit(cfg.replay_split_rows), F.ceil(total / F.lit(MAX_SPLIT_SERIES)))
+    return counts.where(F.col("rows") > threshold).select(*SERIES, F.lit(True).alias("split"))
+
+
+def _chunk_of(ts: str, seconds: int) -> F.Column:
+    """Number of the UTC period of `seconds` holding `ts` (floor, also before the epoch)."""
+    us = F.unix_micros(F.col(ts))
+    width = seconds * 1_000_000
+    return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
+
+
+def _context(ctx: str, j: F.Column, width: int) -> F.Column:
+    """The last `width - j` values of the array `ctx`: the rows before the
+    chunk that fall into a `width`-row trailing window of local row j."""
+    need = F.greatest(F.lit(width) - j, F.lit(0))
+    return F.slice(F.col(ctx), F.greatest(F.size(ctx) - need + 1, F.lit(1)), need)
+
+
+def replay_rows(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
+    """Consumed rows with unitps, their chunk, position `i` in the series (`k`
+    is the chunk's first position, `j` the position within the chunk), the
+    trailing rates, and `next_chunk` (null for a series' last chunk).
+
+    Partitioned by (name, metric_name, chunk) and sorted by position within
+    each chunk."""
+    spark = metrics.sparkSession
+    S.ensure_importable(spark)
+    w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
+    rows = normalised_units(metrics, cfg)
+    split = F.broadcast(_split_series(rows, cfg))
+    rows = (
+        rows.join(split, SERIES, "left")
+        .withColumn("chunk", F.when(F.col("split"), _chunk_of("timestamp", cfg.replay_chunk_seconds)).otherwise(F.lit(0)))
+        .drop("split")
+        # The one shuffle of the rows; the partition count is fixed on purpose:
+        # rows are few bytes but each costs Python time, so adaptive execution
+        # must not merge the partitions into a handful of tasks by size.
+        .repartition(replay_partitions(spark), *SERIES, "chunk")
+    )
+    w = Window.partitionBy(*SERIES, "chunk").orderBy(*ORDER)
+    local = (
+        rows.withColumn("j", F.row_number().over(w) - 1)
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES, "chunk")))
+        .withColumn("in2_min", F.min("unitps").over(w.rowsBetween(-w2, -1)))
+        .withColumn("in2_max", F.max("unitps").over(w.rowsBetween(-w2, -1)))
+        .withColumn("in15_max", F.max("unitps").over(w.rowsBetween(-w15, -1)))
+    )
+    # Per chunk: its size and last fifteen rates; per series, chunk starts and
+    # the fifteen rates before each chunk (every chunk has a row, so the
+    # fifteen chunks before it hold them).
+    tails = (
+        local.where(F.col("j") >= F.col("n") - w15)
+        .groupBy(*SERIES, "chunk")
+        .agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("j", "unitps"))).alias("tail"))
     )
+    wc = Window.partitionBy(*SERIES).orderBy("chunk")
+    before = F.array_sort(F.collect_list(F.struct("chunk", "tail")).over(wc.rowsBetween(-w15, -1)))
+    rates = F.flatten(F.transform(before, lambda c: F.transform(c["tail"], lambda t: t["unitps"])))
+    chunks = tails.select(
+        *SERIES,
+        "chunk",
+        F.coalesce(F.sum("n").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("k"),
+        F.lead("chunk").over(wc).alias("next_chunk"),
+        F.slice(rates, F.greatest(F.size(rates) - w15 + 1, F.lit(1)), w15).alias("ctx"),
+    )
+    j = F.col("j")
+    return local.join(chunks, [*SERIES, "chunk"]).select(
+        *schemas.METRICS_COLUMNS,
+        "unitps",
+        "chunk",
+        "k",
+        "j",
+        (F.col("k") + j).alias("i"),
+        F.least("in2_min", F.array_min(_context("ctx", j, w2))).alias("prev2_min"),
+        F.greatest("in2_max", F.array_max(_context("ctx", j, w2))).alias("prev2_max"),
+        F.greatest("in15_max", F.array_max(_context("ctx", j, w15))).alias("prev15_max"),
+        "next_chunk",
+    )
+
+
+PIECES = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("metric_name", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("next_chunk", T.LongType()),
+        T.StructField("k", T.LongType()),
+        T.StructField("target", T.IntegerType()),
+        T.StructField("p_lo", T.DoubleType()),
+        T.StructField("p_hi", T.DoubleType()),
+        T.StructField("t_lo", T.IntegerType()),
+        T.StructField("t_hi", T.IntegerType()),
+        T.StructField("follows", T.BooleanType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("from_entry", T.BooleanType()),
+        T.StructField("dec", T.LongType()),
+    ]
+)
+
+ENTRIES = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("metric_name", T.StringType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("entry_p", T.ArrayType(T.DoubleType())),
+        T.StructField("entry_t", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _scaled(pdf: pd.DataFrame, column: str, util: np.ndarray) -> np.ndarray:
+    """s(x) = x / target * 100 for every row and target (rows x targets)."""
+    return pdf[column].to_numpy(dtype=np.float64, na_value=np.nan)[:, None] / util * 100
+
+
+def chunk_transfers(staged: DataFrame, utilisations: Sequence[int], cfg: C.CostConfig) -> DataFrame:
+    """Transfer pieces of every chunk that has a successor, per target index."""
+    util = np.asarray(utilisations, dtype=np.float64)
+    names = [f.name for f in PIECES.fields]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pos = pdf["i"].to_numpy(dtype=np.int64)
+        if np.any(np.diff(pos) != 1):
+            raise RuntimeError("chunk rows reached the transfer out of order")
+        first, lo, hi, cap = (_scaled(pdf, c, util) for c in ("unitps", "prev2_min", "prev2_max", "prev15_max"))
+        head = pdf.iloc[0]
+        nxt = pdf["next_chunk"].iloc[0]
+        out = []
+        plist = pos.tolist()
+        for t in range(len(util)):
+            for piece in CS.transfer(plist, first[:, t].tolist(), lo[:, t].tolist(), hi[:, t].tolist(),
+                                     cap[:, t].tolist(), cfg.warmup_units, cfg.cooldown_rows):
+                out.append((head["name"], head["metric_name"], int(head["chunk"]), int(nxt), int(pos[0]), t, *piece))
+        yield pd.DataFrame(out, columns=names)
+
+    todo = staged.where(F.col("next_chunk").isNotNull()).sortWithinPartitions(*SERIES, "chunk", "i")
+    return todo.groupBy(*SERIES, "chunk").applyInPandas(summarise, PIECES)
+
+
+def chunk_entries(pieces: DataFrame, targets: int, cfg: C.CostConfig) -> DataFrame:
+    """Entry state (estimate, last fall) of every chunk after a series' first,
+    per target, by composing the series' transfers in chunk order."""
+    cooldown = cfg.cooldown_rows
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["chunk", "target"], kind="mergesort")
+        out = []
+        state: list[tuple[float, int]] | None = None
+        for (chunk, nxt, k), part in pdf.groupby(["chunk", "next_chunk", "k"], sort=True):
+            if k == 0:
+                state = [(math.nan, CS.NO_DECREASE)] * targets
+            elif state is None:
+                raise RuntimeError("a series' chunks do not start at position 0")
+            by_target = {t: list(g.itertuples(index=False, name=None)) for t, g in part.groupby("target")}
+            state = [
+                CS.apply([row[6:] for row in by_target[t]], int(k), p, tt, cooldown)
+                for t, (p, tt) in enumerate(state)
+            ]
+            out.append((pdf["name"].iloc[0], pdf["metric_name"].iloc[0], int(nxt), [p for p, _ in state], [tt for _, tt in state]))
+        return pd.DataFrame(out, columns=[f.name for f in ENTRIES.fields])
+
+    return pieces.groupBy(*SERIES).applyInPandas(compose, ENTRIES)
+
+
+def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[int]) -> DataFrame:
+    """Replay rows of every chunk; the first row of a chunk after a series'
+    first carries the chunk's entry state (`entry_p`, `entry_t`, per target)."""
+    staged = replay_rows(metrics, cfg)
+    entries = chunk_entries(chunk_transfers(staged, utilisations, cfg), len(utilisations), cfg)
+    e = entries.select(
+        F.col("name").alias("e_name"), F.col("metric_name").alias("e_metric"), F.col("chunk").alias("e_chunk"), "entry_p", "entry_t"
+    )
+    on = (
+        (F.col("name") == F.col("e_name"))
+        & (F.col("metric_name") == F.col("e_metric"))
+        & (F.col("chunk") == F.col("e_chunk"))
+        & (F.col("j") == 0)
+    )
+    # Joins keep the partitioning but not necessarily the row order (adaptive
+    # execution may build a hash table of either side), so the rows are put
+    # in position order again; the grouped maps read them in this order.
+    return staged.join(e, on, "left").drop("e_name", "e_metric", "e_chunk").sortWithinPartitions(*SERIES, "chunk", "i")
 
 
 # ---------------------------------------------------------------- the replay
@@ -90,21 +296,27 @@ def _replay_batches(
     cooldown = cfg.cooldown_rows
     warm = cfg.warmup_units
     prev = np.full(k, np.nan)
-    last_dec = np.full(k, -(10**18), dtype=np.int64)
-    expected = 0
+    last_dec = np.full(k, CS.NO_DECREASE, dtype=np.int64)
+    expected = None
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
         pos = pdf["i"].to_numpy(dtype=np.int64)
+        if expected is None:
+            # A chunk after a series' first starts from the state composed for it.
+            expected = int(pos[0])
+            if expected != 0:
+                entry_p, entry_t = pdf["entry_p"].iloc[0], pdf["entry_t"].iloc[0]
+                if entry_p is None or len(entry_p) != k:
+                    raise RuntimeError("a chunk reached the replay without its entry state")
+                prev = np.asarray(entry_p, dtype=np.float64).copy()
+                last_dec = np.asarray(entry_t, dtype=np.int64).copy()
         if pos[0] != expected or (n > 1 and not np.all(np.diff(pos) == 1)):
             raise RuntimeError("series rows reached the replay out of order")
         expected = int(pos[-1]) + 1
         # s(x) = x / target * 100, computed for every row and target at once.
-        first = pdf["unitps"].to_numpy(dtype=np.float64)[:, None] / util * 100
-        lo = pdf["prev2_min"].to_numpy(dtype=np.float64, na_value=np.nan)[:, None] / util * 100
-        hi = pdf["prev2_max"].to_numpy(dtype=np.float64, na_value=np.nan)[:, None] / util * 100
-        cap = pdf["prev15_max"].to_numpy(dtype=np.float64, na_value=np.nan)[:, None] / util * 100
+        first, lo, hi, cap = (_scaled(pdf, c, util) for c in ("unitps", "prev2_min", "prev2_max", "prev15_max"))
         est = np.empty((n, k))
         before = np.empty((n, k))
         rule = np.empty((n, k), dtype=np.int8)
@@ -189,14 +401,6 @@ def replay_partitions(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _replay_input(metrics: DataFrame, cfg: C.CostConfig) -> DataFrame:
-    spark = metrics.sparkSession
-    S.ensure_importable(spark)
-    # One hash partitioning on the series key serves the window and the grouped map.
-    spread = consumed_rows(metrics).repartition(replay_partitions(spark), *SERIES)
-    return trailing_stats(spread, cfg)
-
-
 def estimate_capacity(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
     """One row per consumed row with a unit: its five columns, unitps and estunit."""
     utilisation = cfg.utilisation
@@ -205,7 +409,7 @@ def estimate_capacity(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> Data
         for pdf, est, _, _ in _replay_batches(batches, (utilisation,), cfg):
             yield pdf[schemas.ESTIMATE_COLUMNS[:-1]].assign(estunit=est[:, 0])
 
-    return _replay_input(metrics, cfg).groupBy(*SERIES).applyInPandas(replay, ESTIMATE_OUTPUT)
+    return _replay_input(metrics, cfg, (utilisation,)).groupBy(*SERIES, "chunk").applyInPandas(replay, ESTIMATE_OUTPUT)
 
 
 def estimate_with_branches(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -219,7 +423,7 @@ def estimate_with_branches(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) ->
                 estunit=est[:, 0], prev_estunit=before[:, 0], branch=names[rule[:, 0]]
             )[[f.name for f in BRANCH_OUTPUT.fields]]
 
-    return _replay_input(metrics, cfg).groupBy(*SERIES).applyInPandas(replay, BRANCH_OUTPUT)
+    return _replay_input(metrics, cfg, (utilisation,)).groupBy(*SERIES, "chunk").applyInPandas(replay, BRANCH_OUTPUT)
 
 
 def estimate_for_targets(metrics: DataFrame, targets: Sequence[int], cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -238,7 +442,7 @@ def estimate_for_targets(metrics: DataFrame, targets: Sequence[int], cfg: C.Cost
             rep["estunit"] = est.reshape(-1)
             yield rep
 
-    return _replay_input(metrics, cfg).groupBy(*SERIES).applyInPandas(replay, out)
+    return _replay_input(metrics, cfg, targets).groupBy(*SERIES, "chunk").applyInPandas(replay, out)
 
 
 def utilisation_target_search(
@@ -247,36 +451,35 @@ def utilisation_target_search(
     """Per series, the highest target whose replayed capacity covers unitps on
     every row from position 3 on, and how many rows the configured target leaves uncovered."""
     targets = [int(t) for t in targets]
-    ref = targets.index(cfg.utilisation) if cfg.utilisation in targets else None
-    out = T.StructType(
+    partial = T.StructType(
         [
             T.StructField("name", T.StringType()),
             T.StructField("metric_name", T.StringType()),
-            T.StructField("best_target", T.IntegerType()),
-            T.StructField("uncovered_rows", T.LongType()),
+            T.StructField("target", T.IntegerType()),
+            T.StructField("short_rows", T.LongType()),
         ]
     )
-    tarr = np.asarray(targets)
+    tarr = np.asarray(targets, dtype=np.int32)
 
-    def search(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        covered = np.ones(len(targets), dtype=bool)
-        uncovered = np.zeros(len(targets), dtype=np.int64)
+    def count_short(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Per chunk and target: rows whose replayed capacity is below unitps.
+        short_rows = np.zeros(len(targets), dtype=np.int64)
         for pdf, est, _, _ in _replay_batches(batches, targets, cfg):
             late = pdf["i"].to_numpy() >= 3
-            short = est[late] < pdf["unitps"].to_numpy(dtype=np.float64)[late][:, None]
-            covered &= ~short.any(axis=0)
-            uncovered += short.sum(axis=0)
-        best = int(tarr[covered].max()) if covered.any() else None
-        yield pd.DataFrame(
-            {
-                "name": [key[0]],
-                "metric_name": [key[1]],
-                "best_target": pd.array([best], dtype="Int32"),
-                "uncovered_rows": [int(uncovered[ref]) if ref is not None else 0],
-            }
-        )
-
-    return _replay_input(metrics, cfg).groupBy(*SERIES).applyInPandas(search, out)
+            short_rows += (est[late] < pdf["unitps"].to_numpy(dtype=np.float64)[late][:, None]).sum(axis=0)
+        yield pd.DataFrame({"name": key[0], "metric_name": key[1], "target": tarr, "short_rows": short_rows})
+
+    per_target = (
+        _replay_input(metrics, cfg, targets)
+        .groupBy(*SERIES, "chunk")
+        .applyInPandas(count_short, partial)
+        .groupBy(*SERIES, "target")
+        .agg(F.sum("short_rows").alias("short_rows"))
+    )
+    return per_target.groupBy(*SERIES).agg(
+        F.max(F.when(F.col("short_rows") == 0, F.col("target"))).cast("int").alias("best_target"),
+        F.coalesce(F.sum(F.when(F.col("target") == cfg.utilisation, F.col("short_rows"))), F.lit(0)).cast("long").alias("uncovered_rows"),
+    )
 
 
 # ---------------------------------------------------------------- views over the estimate
