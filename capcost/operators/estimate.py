@@ -88,11 +88,25 @@ def trailing_stats(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFra
 MAX_SPLIT_SERIES = 10_000
 
 
-def _split_series(rows: DataFrame, cfg: C.CostConfig) -> DataFrame:
-    """Series long enough to be replayed in chunks, with a `split` flag."""
+def _split_threshold(rows: DataFrame, cfg: C.CostConfig) -> int | None:
+    """Rows above which a series is split, or None when no series is that long.
+
+    A count settles it when all rows together are too few; otherwise one
+    aggregate returns the longest series and the total. The threshold is at
+    least total / MAX_SPLIT_SERIES, so at most that many series are split."""
+    if rows.count() <= cfg.replay_split_rows:
+        return None
+    counts = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"))
+    stats = counts.agg(F.max("rows").alias("longest"), F.sum("rows").alias("total")).first()
+    if stats is None or stats["longest"] is None:
+        return None
+    threshold = max(cfg.replay_split_rows, math.ceil(stats["total"] / MAX_SPLIT_SERIES))
+    return threshold if stats["longest"] > threshold else None
+
+
+def _split_series(rows: DataFrame, threshold: int) -> DataFrame:
+    """Series with more than `threshold` rows, with a `split` flag (at most MAX_SPLIT_SERIES rows)."""
     counts = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.select(F.sum("rows")).scalar()
-    threshold = F.greatest(F.lit(cfg.replay_split_rows), F.ceil(total / F.lit(MAX_SPLIT_SERIES)))
     return counts.where(F.col("rows") > threshold).select(*SERIES, F.lit(True).alias("split"))
 
 
@@ -110,20 +124,54 @@ def _context(ctx: str, j: F.Column, width: int) -> F.Column:
     return F.slice(F.col(ctx), F.greatest(F.size(ctx) - need + 1, F.lit(1)), need)
 
 
+def _whole_series_rows(rows: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    """Replay rows when no series is split: one chunk per series, one hash
+    partitioning on the series key and one sort serving the windows and the
+    grouped map."""
+    spark = rows.sparkSession
+    w = series_window()
+    spread = rows.repartition(replay_partitions(spark), *SERIES)
+    return spread.select(
+        *schemas.METRICS_COLUMNS,
+        "unitps",
+        F.lit(0).cast("long").alias("chunk"),
+        F.lit(0).cast("long").alias("k"),
+        (F.row_number().over(w) - 1).alias("j"),
+        (F.row_number().over(w) - 1).cast("long").alias("i"),
+        F.min("unitps").over(w.rowsBetween(-cfg.scale_out_rows, -1)).alias("prev2_min"),
+        F.max("unitps").over(w.rowsBetween(-cfg.scale_out_rows, -1)).alias("prev2_max"),
+        F.max("unitps").over(w.rowsBetween(-cfg.scale_in_rows, -1)).alias("prev15_max"),
+        F.lit(None).cast("long").alias("next_chunk"),
+    )
+
+
+def _stage(metrics: DataFrame, cfg: C.CostConfig) -> tuple[DataFrame, bool]:
+    """Replay rows and whether any series is split into chunks.
+
+    Whether a series is long enough to split is checked first (one small
+    aggregate); only then is the chunked plan, with its extra per-chunk
+    tables and joins, worth its cost."""
+    S.ensure_importable(metrics.sparkSession)
+    rows = normalised_units(metrics, cfg)
+    threshold = _split_threshold(rows, cfg)
+    if threshold is None:
+        return _whole_series_rows(rows, cfg), False
+    return _chunked_rows(rows, _split_series(rows, threshold), cfg), True
+
+
 def replay_rows(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
     """Consumed rows with unitps, their chunk, position `i` in the series (`k`
     is the chunk's first position, `j` the position within the chunk), the
-    trailing rates, and `next_chunk` (null for a series' last chunk).
+    trailing rates, and `next_chunk` (null for a series' last chunk)."""
+    return _stage(metrics, cfg)[0]
 
-    Partitioned by (name, metric_name, chunk) and sorted by position within
-    each chunk."""
-    spark = metrics.sparkSession
-    S.ensure_importable(spark)
+
+def _chunked_rows(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    """Replay rows of series split into time chunks (see the module notes)."""
+    spark = rows.sparkSession
     w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
-    rows = normalised_units(metrics, cfg)
-    split = F.broadcast(_split_series(rows, cfg))
     rows = (
-        rows.join(split, SERIES, "left")
+        rows.join(F.broadcast(split), SERIES, "left")
         .withColumn("chunk", F.when(F.col("split"), _chunk_of("timestamp", cfg.replay_chunk_seconds)).otherwise(F.lit(0)))
         .drop("split")
         # The one shuffle of the rows; the partition count is fixed on purpose:
@@ -259,10 +307,15 @@ def chunk_entries(pieces: DataFrame, targets: int, cfg: C.CostConfig) -> DataFra
     return pieces.groupBy(*SERIES).applyInPandas(compose, ENTRIES)
 
 
-def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[int]) -> DataFrame:
-    """Replay rows of every chunk; the first row of a chunk after a series'
-    first carries the chunk's entry state (`entry_p`, `entry_t`, per target)."""
-    staged = replay_rows(metrics, cfg)
+def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[int]) -> tuple[DataFrame, list[str]]:
+    """Replay rows and the key to group them by. In chunks after a series'
+    first, the first row carries the chunk's entry state (`entry_p`,
+    `entry_t`, per target)."""
+    staged, chunked = _stage(metrics, cfg)
+    # Only what the grouped maps read crosses over to Python.
+    needed = [*schemas.METRICS_COLUMNS, "unitps", "i", "prev2_min", "prev2_max", "prev15_max"]
+    if not chunked:
+        return staged.select(*needed), SERIES
     entries = chunk_entries(chunk_transfers(staged, utilisations, cfg), len(utilisations), cfg)
     e = entries.select(
         F.col("name").alias("e_name"), F.col("metric_name").alias("e_metric"), F.col("chunk").alias("e_chunk"), "entry_p", "entry_t"
@@ -276,7 +329,8 @@ def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[
     # Joins keep the partitioning but not necessarily the row order (adaptive
     # execution may build a hash table of either side), so the rows are put
     # in position order again; the grouped maps read them in this order.
-    return staged.join(e, on, "left").drop("e_name", "e_metric", "e_chunk").sortWithinPartitions(*SERIES, "chunk", "i")
+    joined = staged.join(e, on, "left").select(*needed, "chunk", "entry_p", "entry_t")
+    return joined.sortWithinPartitions(*SERIES, "chunk", "i"), [*SERIES, "chunk"]
 
 
 # ---------------------------------------------------------------- the replay
@@ -307,6 +361,8 @@ def _replay_batches(
             # A chunk after a series' first starts from the state composed for it.
             expected = int(pos[0])
             if expected != 0:
+                if "entry_p" not in pdf.columns:
+                    raise RuntimeError("a chunk reached the replay without its entry state")
                 entry_p, entry_t = pdf["entry_p"].iloc[0], pdf["entry_t"].iloc[0]
                 if entry_p is None or len(entry_p) != k:
                     raise RuntimeError("a chunk reached the replay without its entry state")
@@ -409,7 +465,8 @@ def estimate_capacity(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> Data
         for pdf, est, _, _ in _replay_batches(batches, (utilisation,), cfg):
             yield pdf[schemas.ESTIMATE_COLUMNS[:-1]].assign(estunit=est[:, 0])
 
-    return _replay_input(metrics, cfg, (utilisation,)).groupBy(*SERIES, "chunk").applyInPandas(replay, ESTIMATE_OUTPUT)
+    staged, keys = _replay_input(metrics, cfg, (utilisation,))
+    return staged.groupBy(*keys).applyInPandas(replay, ESTIMATE_OUTPUT)
 
 
 def estimate_with_branches(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -423,7 +480,8 @@ def estimate_with_branches(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) ->
                 estunit=est[:, 0], prev_estunit=before[:, 0], branch=names[rule[:, 0]]
             )[[f.name for f in BRANCH_OUTPUT.fields]]
 
-    return _replay_input(metrics, cfg, (utilisation,)).groupBy(*SERIES, "chunk").applyInPandas(replay, BRANCH_OUTPUT)
+    staged, keys = _replay_input(metrics, cfg, (utilisation,))
+    return staged.groupBy(*keys).applyInPandas(replay, BRANCH_OUTPUT)
 
 
 def estimate_for_targets(metrics: DataFrame, targets: Sequence[int], cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -442,7 +500,8 @@ def estimate_for_targets(metrics: DataFrame, targets: Sequence[int], cfg: C.Cost
             rep["estunit"] = est.reshape(-1)
             yield rep
 
-    return _replay_input(metrics, cfg, targets).groupBy(*SERIES, "chunk").applyInPandas(replay, out)
+    staged, keys = _replay_input(metrics, cfg, targets)
+    return staged.groupBy(*keys).applyInPandas(replay, out)
 
 
 def utilisation_target_search(
@@ -461,17 +520,20 @@ def utilisation_target_search(
     )
     tarr = np.asarray(targets, dtype=np.int32)
 
-    def count_short(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Per chunk and target: rows whose replayed capacity is below unitps.
         short_rows = np.zeros(len(targets), dtype=np.int64)
+        name = metric = None
         for pdf, est, _, _ in _replay_batches(batches, targets, cfg):
+            name, metric = pdf["name"].iloc[0], pdf["metric_name"].iloc[0]
             late = pdf["i"].to_numpy() >= 3
             short_rows += (est[late] < pdf["unitps"].to_numpy(dtype=np.float64)[late][:, None]).sum(axis=0)
-        yield pd.DataFrame({"name": key[0], "metric_name": key[1], "target": tarr, "short_rows": short_rows})
+        if name is not None:
+            yield pd.DataFrame({"name": name, "metric_name": metric, "target": tarr, "short_rows": short_rows})
 
+    staged, keys = _replay_input(metrics, cfg, targets)
     per_target = (
-        _replay_input(metrics, cfg, targets)
-        .groupBy(*SERIES, "chunk")
+        staged.groupBy(*keys)
         .applyInPandas(count_short, partial)
         .groupBy(*SERIES, "target")
         .agg(F.sum("short_rows").alias("short_rows"))
