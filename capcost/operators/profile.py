@@ -62,14 +62,39 @@ def weekday_hour_profile(metrics: DataFrame) -> DataFrame:
 
 def activity_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Bursts of activity per consumed series, split where more than `gap_minutes`
-    pass between distinct timestamps."""
-    minutes = _minute_sums(metrics)
-    w = Window.partitionBy(*SERIES).orderBy("timestamp")
+    pass between distinct timestamps.
+
+    Sessions are numbered from 1 per series. The numbering is a running count
+    of session starts, computed in two levels so no task holds a whole
+    series: starts within each UTC day by a window over that day's
+    timestamps, and the count carried into each day by a window over a small
+    per-day table (its first timestamp starts a session when the gap from the
+    previous day's last one is long enough)."""
+    gap_us = gap_minutes * 60_000_000
+    minutes = (
+        _consumed(metrics)
+        .groupBy(*SERIES, X.utc_date("timestamp").alias("day"), "timestamp")
+        .agg(F.sum("unit").alias("units"), F.count(F.lit(1)).alias("rows"))
+    )
+    w = Window.partitionBy(*SERIES, "day").orderBy("timestamp")
     prev = F.lag("timestamp").over(w)
-    starts = F.when(prev.isNull() | (F.unix_micros("timestamp") - F.unix_micros(prev) > gap_minutes * 60_000_000), 1).otherwise(0)
-    numbered = minutes.withColumn("_start", starts).withColumn(
-        "session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint")
+    inner = F.when(prev.isNotNull() & (F.unix_micros("timestamp") - F.unix_micros(prev) > gap_us), 1).otherwise(0)
+    local = minutes.withColumn("_start", inner).withColumn(
+        "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    wd = Window.partitionBy(*SERIES).orderBy("day")
+    days = local.groupBy(*SERIES, "day").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.sum("_start").alias("_inner")
+    )
+    before = F.lag("_last").over(wd)
+    opens = F.when(before.isNull() | (F.unix_micros("_first") - F.unix_micros(before) > gap_us), 1).otherwise(0)
+    days = days.withColumn("_opens", opens).select(
+        *SERIES,
+        "day",
+        (F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+         + F.col("_opens")).alias("_offset"),
     )
+    numbered = local.join(days, [*SERIES, "day"]).withColumn("session", (F.col("_offset") + F.col("_local")).cast("bigint"))
     return numbered.groupBy(*SERIES, "session").agg(
         F.min("timestamp").alias("start"),
         F.max("timestamp").alias("end"),
