@@ -166,8 +166,11 @@ def replay_rows(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
     return _stage(metrics, cfg)[0]
 
 
-def _chunked_rows(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> DataFrame:
-    """Replay rows of series split into time chunks (see the module notes)."""
+def _chunk_plan(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> tuple[DataFrame, DataFrame]:
+    """Rows of split series cut into time chunks, numbered within their chunk
+    (`j`, chunk size `n`, in-chunk trailing rates), and the per-chunk table:
+    size `n`, first position `k`, `next_chunk` and the fifteen rates before
+    the chunk (`ctx`)."""
     spark = rows.sparkSession
     w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
     rows = (
@@ -204,9 +207,17 @@ def _chunked_rows(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> DataF
         F.coalesce(F.sum("n").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("k"),
         F.lead("chunk").over(wc).alias("next_chunk"),
         F.slice(rates, F.greatest(F.size(rates) - w15 + 1, F.lit(1)), w15).alias("ctx"),
+        F.col("n"),
     )
+    return local, chunks
+
+
+def _chunked_rows(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    """Replay rows of series split into time chunks (see the module notes)."""
+    w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
+    local, chunks = _chunk_plan(rows, split, cfg)
     j = F.col("j")
-    return local.join(chunks, [*SERIES, "chunk"]).select(
+    return local.join(chunks.drop("n"), [*SERIES, "chunk"]).select(
         *schemas.METRICS_COLUMNS,
         "unitps",
         "chunk",
@@ -220,6 +231,44 @@ def _chunked_rows(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> DataF
     )
 
 
+def trailing_frame_rows(metrics: DataFrame, width: int, cfg: C.CostConfig = C.DEFAULT) -> tuple[DataFrame, list[str]]:
+    """Consumed rows with unitps, position `i` and a `context` flag, and the
+    keys to window them by, such that a window over those keys ordered by `i`
+    whose frame reaches at most `width` rows back sees exactly the rows a
+    window over the whole series would. Rows flagged `context` are copies of
+    earlier chunks' last rows and are dropped after the window.
+
+    Unsplit series are one chunk and get no copies; in a split series each
+    chunk also holds the rows its first `width` rows look back to."""
+    S.ensure_importable(metrics.sparkSession)
+    rows = normalised_units(metrics, cfg)
+    threshold = _split_threshold(rows, cfg)
+    if threshold is None:
+        spread = rows.repartition(replay_partitions(rows.sparkSession), *SERIES)
+        return spread.select("*", F.lit(0).cast("long").alias("chunk"), (F.row_number().over(series_window()) - 1).cast("long").alias("i"),
+                             F.lit(False).alias("context")), [*SERIES, "chunk"]
+    local, chunks = _chunk_plan(rows, _split_series(rows, threshold), cfg)
+    # A row is needed by every later chunk starting at most `width` rows after
+    # it; every chunk has a row, so only the next `width` chunks can need it.
+    wc = Window.partitionBy(*SERIES).orderBy("chunk")
+    table = chunks.select(
+        *SERIES, "chunk", "k", F.collect_list(F.struct("chunk", "k")).over(wc.rowsBetween(1, width)).alias("after")
+    )
+    placed = local.join(table, [*SERIES, "chunk"]).withColumn("i", F.col("k") + F.col("j"))
+    i = F.col("i")
+    targets = F.concat(
+        F.array(F.struct(F.col("chunk").alias("chunk"), F.lit(False).alias("context"))),
+        F.transform(
+            F.filter("after", lambda c: c["k"] - width <= i),
+            lambda c: F.struct(c["chunk"].alias("chunk"), F.lit(True).alias("context")),
+        ),
+    )
+    out = placed.select(*schemas.METRICS_COLUMNS, "unitps", "i", F.explode(targets).alias("_to")).select(
+        *schemas.METRICS_COLUMNS, "unitps", F.col("_to.chunk").alias("chunk"), "i", F.col("_to.context").alias("context")
+    )
+    return out.repartition(replay_partitions(rows.sparkSession), *SERIES, "chunk"), [*SERIES, "chunk"]
+
+
 PIECES = T.StructType(
     [
         T.StructField("name", T.StringType()),

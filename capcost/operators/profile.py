@@ -142,15 +142,16 @@ def consumption_anomalies(
     `window_rows` rates form the baseline; a minute is flagged when it has at
     least `min_history` rows of history, its rate exceeds twice the baseline
     mean and its z-score exceeds `threshold`. These are the spikes that make
-    the replay scale out.
+    the replay scale out. Long series are windowed in chunks that carry the
+    rows their frames reach back to, as in the replay.
     """
-    w = estimate.series_window()
-    hist = w.rowsBetween(-window_rows, -1)
+    framed, keys = estimate.trailing_frame_rows(metrics, window_rows, cfg)
+    hist = Window.partitionBy(*keys).orderBy("i").rowsBetween(-window_rows, -1)
     rows = (
-        estimate.normalised_units(metrics, cfg)
-        .withColumn("history", F.count("unitps").over(hist))
+        framed.withColumn("history", F.count("unitps").over(hist))
         .withColumn("baseline", F.avg("unitps").over(hist))
         .withColumn("spread", F.stddev_pop("unitps").over(hist))
+        .where(~F.col("context"))
     )
     z = F.try_divide(F.col("unitps") - F.col("baseline"), F.col("spread"))
     flagged = rows.withColumn("zscore", z).where(

@@ -149,3 +149,39 @@ def test_target_search_does_not_depend_on_splitting(spark, width):
     whole = sorted(E.utilisation_target_search(df, range(40, 101, 5)).collect())
     split = sorted(E.utilisation_target_search(df, range(40, 101, 5), replace(SPLIT, replay_chunk_seconds=width)).collect())
     assert whole == split
+
+
+def test_anomalies_do_not_depend_on_splitting(spark, sf001):
+    from capcost.operators import profile
+    from capcost.sources import tables
+    from compare import assert_same_rows, spark_pdf
+
+    metrics = tables.metrics(spark, sf001)
+    whole = spark_pdf(profile.consumption_anomalies(metrics))
+    hourly = replace(C.DEFAULT, replay_split_rows=500, replay_chunk_seconds=3600)
+    split = spark_pdf(profile.consumption_anomalies(metrics, cfg=hourly))
+    assert len(whole) > 0
+    assert_same_rows(split, whole, rtol=0, atol=0)
+
+
+def test_trailing_frames_see_the_rows_before_their_chunk(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = []
+    for k in range(3):
+        rows += series_rows(f"s{k}", spiky(90 + 50 * k, 40 + k))
+    df = spark.createDataFrame(rows, schemas.METRICS)
+    framed, keys = E.trailing_frame_rows(df, 20, replace(SPLIT, replay_chunk_seconds=300))
+    w = Window.partitionBy(*keys).orderBy("i").rowsBetween(-20, -1)
+    got = {
+        (r.name, r.i): (r.n, r.s)
+        for r in framed.select("name", "i", "context", F.count("unitps").over(w).alias("n"), F.sum("unitps").over(w).alias("s"))
+        .where(~F.col("context"))
+        .collect()
+    }
+    for k in range(3):
+        u = [round(int(x) / 60) for x in spiky(90 + 50 * k, 40 + k)]
+        for i in range(len(u)):
+            prev = u[max(0, i - 20):i]
+            assert got[(f"s{k}", i)] == (len(prev), sum(prev) if prev else None)
