@@ -190,6 +190,11 @@ def _chunk_plan(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> tuple[D
         .withColumn("in2_max", F.max("unitps").over(w.rowsBetween(-w2, -1)))
         .withColumn("in15_max", F.max("unitps").over(w.rowsBetween(-w15, -1)))
     )
+    # The numbered rows feed the chunk table, the transfers and the replay.
+    # A reliable checkpoint computes them once, keeps their partitioning for
+    # all three, and cuts the lineage a lost executor would otherwise replay.
+    S.ensure_checkpoint_dir(spark)
+    local = local.checkpoint()
     # Per chunk: its size and last fifteen rates; per series, chunk starts and
     # the fifteen rates before each chunk (every chunk has a row, so the
     # fifteen chunks before it hold them).

@@ -42,6 +42,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a checkpoint folder when the cluster named none: the
+    one `checkpoint_dir` chooses. A folder already set is left alone."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+
+
 def store_root(spark: SparkSession) -> str:
     """Root folder of the tables the job writes: `spark.capcost.store` when set,
     else a folder in the cluster's shared checkpoint folder, else the session's
