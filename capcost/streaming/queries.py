@@ -35,6 +35,7 @@ from capcost import config as C
 from capcost import schemas
 from capcost import session as S
 from capcost.functions import columns as X
+from capcost.operators import chunk_state as CS
 from capcost.operators import estimate as E
 from capcost.sources.store import TableStore
 from capcost.streaming.deltas import delta_writer
@@ -170,69 +171,125 @@ def _trailing(u: np.ndarray, start: int, width: int, fn) -> list:
     return [fn(u[max(0, i - width):i]) if i > 0 else np.nan for i in range(start, len(u))]
 
 
-def replay_series(history: dict | None, new: pd.DataFrame, cfg: C.CostConfig) -> tuple[dict, int]:
+def _empty_history() -> dict:
+    return {
+        "ts": np.empty(0, np.int64), "unit": np.empty(0), "stat": np.empty(0, object), "est": np.empty(0),
+        # What is left of rows compacted away: how many, the last rates, the
+        # last estimate, where the estimate last fell, and the time before
+        # which rows are final.
+        "offset": 0, "tail": np.empty(0), "prev": float("nan"), "last_dec": CS.NO_DECREASE, "cut_us": None,
+    }
+
+
+def replay_series(history: dict | None, new: pd.DataFrame, cfg: C.CostConfig) -> tuple[dict, int, int]:
     """Merge new rows into a series' sorted history and recompute the estimates
-    from the first position that changed. Returns the new history and that position."""
-    if history is None:
-        history = {"ts": np.empty(0, np.int64), "unit": np.empty(0), "stat": np.empty(0, object), "est": np.empty(0)}
-    ts = np.concatenate([history["ts"], new["ts_us"].to_numpy(np.int64)])
-    unit = np.concatenate([history["unit"], new["unit"].to_numpy(np.float64)])
-    stat = np.concatenate([history["stat"], new["statistic"].astype(object).fillna("").to_numpy()])
-    is_new = np.concatenate([np.zeros(len(history["ts"]), bool), np.ones(len(new), bool)])
+    from the first position that changed.
+
+    Returns the new history, the first changed position within it, and the
+    number of new rows dropped as too late: those before the history's cut,
+    whose rows were compacted away (see `compact_history`). Positions in the
+    series are `history["offset"]` plus the position within the history."""
+    h = history or _empty_history()
+    h = {**_empty_history(), **h}
+    fresh = new
+    late = 0
+    if h["cut_us"] is not None:
+        keep = new["ts_us"].to_numpy(np.int64) >= h["cut_us"]
+        late = int((~keep).sum())
+        fresh = new[keep]
+    ts = np.concatenate([h["ts"], fresh["ts_us"].to_numpy(np.int64)])
+    unit = np.concatenate([h["unit"], fresh["unit"].to_numpy(np.float64)])
+    stat = np.concatenate([h["stat"], fresh["statistic"].astype(object).fillna("").to_numpy()])
+    is_new = np.concatenate([np.zeros(len(h["ts"]), bool), np.ones(len(fresh), bool)])
     order = np.lexsort((stat.astype(str), unit, ts))
     ts, unit, stat, is_new = ts[order], unit[order], stat[order], is_new[order]
     p = int(np.flatnonzero(is_new)[0]) if is_new.any() else len(ts)
     est = np.empty(len(ts))
-    est[:p] = history["est"][:p]
+    est[:p] = h["est"][:p]
     u = np.round(np.trunc(unit) / cfg.period)
+    tail = np.asarray(h["tail"], dtype=np.float64)
+    offset = int(h["offset"])
     util = float(cfg.utilisation)
 
     def s(x) -> np.ndarray:
         return np.asarray(x, dtype=np.float64) / util * 100
 
+    # Trailing windows reach back into the compacted rows through `tail`.
+    ext = np.concatenate([tail, u])
+    start = len(tail) + p
     first = s(u[p:])
-    lo = s(_trailing(u, p, cfg.scale_out_rows, np.min))
-    hi = s(_trailing(u, p, cfg.scale_out_rows, np.max))
-    cap = s(_trailing(u, p, cfg.scale_in_rows, np.max))
-    if p > 0:
-        dec = np.flatnonzero(est[1:p] < est[: p - 1])
-        last_dec = int(dec[-1]) + 1 if len(dec) else -(10**18)
-        prev = float(est[p - 1])
-    else:
-        last_dec, prev = -(10**18), float("nan")
+    lo = s(_trailing(ext, start, cfg.scale_out_rows, np.min))
+    hi = s(_trailing(ext, start, cfg.scale_out_rows, np.max))
+    cap = s(_trailing(ext, start, cfg.scale_in_rows, np.max))
+    chain = np.concatenate([[h["prev"]], est[:p]]) if offset else est[:p]
+    falls = np.flatnonzero(chain[1:] < chain[:-1]) + 1
+    last_dec = int(h["last_dec"])
+    if len(falls):
+        last_dec = int(falls[-1]) + offset - (1 if offset else 0)
+    prev = float(chain[-1]) if len(chain) else float("nan")
     n = len(ts) - p
     out = np.empty((n, 1))
     before = np.empty((n, 1))
     rule = np.empty((n, 1), dtype=np.int8)
-    E._replay_scalar(list(range(p, len(ts))), first.tolist(), lo.tolist(), hi.tolist(), cap.tolist(),
+    E._replay_scalar(list(range(offset + p, offset + len(ts))), first.tolist(), lo.tolist(), hi.tolist(), cap.tolist(),
                      np.array([prev]), np.array([last_dec], dtype=np.int64), out, before, rule, cfg.warmup_units, cfg.cooldown_rows)
     est[p:] = out[:, 0]
-    return {"ts": ts, "unit": unit, "stat": stat, "est": est, "u": u}, p
+    return {**h, "ts": ts, "unit": unit, "stat": stat, "est": est, "u": u}, p, late
+
+
+def compact_history(h: dict, cut_us: int, cfg: C.CostConfig) -> dict:
+    """Move the rows before `cut_us` (final once the watermark has passed
+    them) out of a replayed history into its summary."""
+    cut_us = max(cut_us, h["cut_us"] or cut_us)
+    m = int(np.searchsorted(h["ts"], cut_us, side="left"))
+    if m == 0:
+        return {**h, "cut_us": cut_us}
+    width = max(cfg.scale_in_rows, cfg.scale_out_rows)
+    chain = np.concatenate([[h["prev"]], h["est"][:m]]) if h["offset"] else h["est"][:m]
+    falls = np.flatnonzero(chain[1:] < chain[:-1]) + 1
+    last_dec = int(falls[-1]) + h["offset"] - (1 if h["offset"] else 0) if len(falls) else int(h["last_dec"])
+    return {
+        **h,
+        "ts": h["ts"][m:], "unit": h["unit"][m:], "stat": h["stat"][m:], "est": h["est"][m:], "u": h["u"][m:],
+        "offset": int(h["offset"]) + m,
+        "tail": np.concatenate([h["tail"], h["u"][:m]])[-width:],
+        "prev": float(h["est"][m - 1]),
+        "last_dec": last_dec,
+        "cut_us": cut_us,
+    }
 
 
 def start_capacity_estimate(
     spark: SparkSession, source: str, store: TableStore, table: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = True, cfg: C.CostConfig = C.DEFAULT,
+    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Stream metrics rows through the replay, keeping each series' rows as state."""
+    """Stream metrics rows through the replay, keeping each series' rows as state.
+
+    Without `lateness` every row is kept, so a row however late corrects the
+    estimates after it exactly. With `lateness` (for example "2 hours") the
+    query tracks an event-time watermark that far behind the newest row; rows
+    before it are final and leave the state, which then holds only the
+    lateness window of each series plus a small summary, and rows arriving
+    behind the watermark are dropped."""
     S.ensure_importable(spark)
-    rows = (
-        stream(spark, source, schemas.METRICS, max_files)
-        .where(X.is_consumed("metric_name") & F.col("unit").isNotNull())
-        .select("name", "metric_name", "statistic", F.unix_micros("timestamp").alias("ts_us"), "unit")
-    )
+    rows = stream(spark, source, schemas.METRICS, max_files).where(X.is_consumed("metric_name") & F.col("unit").isNotNull())
+    if lateness:
+        rows = rows.withWatermark("timestamp", lateness)
+    # The event-time column stays in the input: the state function sees the
+    # watermark only through it.
+    rows = rows.select("name", "metric_name", "statistic", F.unix_micros("timestamp").alias("ts_us"), "unit", "timestamp")
+    bounded = bool(lateness)
 
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         history = pickle.loads(state.get[0]) if state.exists else None
-        new = pd.concat(list(pdfs), ignore_index=True)
-        hist, p = replay_series(history, new, cfg)
-        stored = {k: v for k, v in hist.items() if k != "u"}
-        state.update((pickle.dumps(stored),))
-        yield pd.DataFrame(
+        hist, p, _ = replay_series(history, pd.concat(list(pdfs), ignore_index=True), cfg)
+        offset = hist["offset"]
+        changed = pd.DataFrame(
             {
                 "name": key[0],
                 "metric_name": key[1],
-                "i": np.arange(p, len(hist["ts"]), dtype=np.int64),
+                "i": np.arange(offset + p, offset + len(hist["ts"]), dtype=np.int64),
                 "statistic": hist["stat"][p:],
                 "ts_us": hist["ts"][p:],
                 "unit": hist["unit"][p:],
@@ -240,6 +297,10 @@ def start_capacity_estimate(
                 "estunit": hist["est"][p:],
             }
         )
+        if bounded and state.getCurrentWatermarkMs() > 0:
+            hist = compact_history(hist, state.getCurrentWatermarkMs() * 1000, cfg)
+        state.update((pickle.dumps({k: v for k, v in hist.items() if k != "u"}),))
+        yield changed
 
     updates = rows.groupBy("name", "metric_name").applyInPandasWithState(
         update, REPLAY_OUTPUT, REPLAY_STATE, "append", GroupStateTimeout.NoTimeout

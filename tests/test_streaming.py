@@ -57,3 +57,41 @@ def test_replayed_micro_batch_is_not_written_twice(spark, tiny):
     write(batch, 0)
     write(batch, 1)
     assert store.read("d", batch.schema).count() == 2 * batch.count()
+
+
+def test_replay_with_bounded_lateness_equals_batch(spark, sf001):
+    metrics = tables.metrics(spark, sf001)
+    src = tempfile.mkdtemp(prefix="capcost-stream-src-")
+    # Rows land in time order, so none arrives behind the watermark.
+    split_into_files(metrics, src, 6, ["timestamp", "unit"])
+    store, ck = TableStore.for_run(spark), Q.new_checkpoint(spark, "replay-bounded")
+    q = Q.start_capacity_estimate(spark, f"{src}/part-*", store, "updates", ck, max_files=1, lateness="1 hour")
+    q.awaitTermination()
+    got = spark_pdf(Q.read_capacity_estimate(store, "updates"))
+    assert_same_rows(got, spark_pdf(estimate.estimate_capacity(metrics)))
+
+
+def test_compacted_history_stays_small_and_replays_exactly():
+    import numpy as np
+    import pandas as pd
+
+    from capcost import config as C
+    from test_estimator import literal_estimates, spiky
+
+    units = spiky(3000, 21)
+    minute = 60_000_000
+    rows = pd.DataFrame({"ts_us": np.arange(len(units), dtype=np.int64) * minute, "unit": units, "statistic": "Sum"})
+    history, estimates, sizes = None, {}, []
+    for start in range(0, len(units), 100):
+        history, p, late = Q.replay_series(history, rows.iloc[start:start + 100], C.DEFAULT)
+        assert late == 0
+        for k in range(p, len(history["ts"])):
+            estimates[history["offset"] + k] = history["est"][k]
+        # The watermark trails the newest row by two hours.
+        history = Q.compact_history(history, int(history["ts"][-1]) - 120 * minute, C.DEFAULT)
+        sizes.append(len(history["ts"]))
+    assert [estimates[i] for i in range(len(units))] == literal_estimates(units)
+    assert max(sizes) <= 121
+    # A row behind the cut can no longer be placed; it is dropped and counted.
+    _, _, late = Q.replay_series(history, rows.iloc[:1], C.DEFAULT)
+    assert late == 1
