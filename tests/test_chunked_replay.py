@@ -185,3 +185,14 @@ def test_trailing_frames_see_the_rows_before_their_chunk(spark):
         for i in range(len(u)):
             prev = u[max(0, i - 20):i]
             assert got[(f"s{k}", i)] == (len(prev), sum(prev) if prev else None)
+
+
+@pytest.mark.parametrize("tables_dir", ["sf001", "odd"])
+def test_split_estimate_equals_whole_estimate_on_the_tables(spark, request, tables_dir):
+    from capcost.sources import tables
+    from compare import assert_same_rows, spark_pdf
+
+    metrics = tables.metrics(spark, request.getfixturevalue(tables_dir))
+    whole = spark_pdf(E.estimate_capacity(metrics))
+    hourly = replace(C.DEFAULT, replay_split_rows=50, replay_chunk_seconds=3600)
+    assert_same_rows(spark_pdf(E.estimate_capacity(metrics, hourly)), whole, rtol=0, atol=0)
