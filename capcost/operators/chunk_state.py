@@ -196,19 +196,59 @@ def transfer(
                 dec = NO_DECREASE
             key = (cf, 0.0 if cf else cv, dec)
             merged.setdefault(key, []).extend(cp)
-        classes = [(_coalesce(cp) if len(cp) > 1 else cp, cf, cv, dec) for (cf, cv, dec), cp in merged.items()]
+        # Coalescing only shortens the description of a domain; it is done
+        # once a class has gathered enough pieces to be worth it.
+        classes = [(_coalesce(cp) if len(cp) > 8 else cp, cf, cv, dec) for (cf, cv, dec), cp in merged.items()]
         r += 1
         if len(classes) == 1 and not classes[0][1] and classes[0][3] is not None:
             _, _, v, dec = classes[0]
             v, dec = _replay_from(pos, lo, hi, cap, r, v, dec, warm, cooldown)
             return [(-INF, INF, -cooldown, -1, False, v, False, dec)]
+        if all(not cf and dec is not None for _, cf, _, dec in classes):
+            return _settled(classes, pos, lo, hi, cap, r, warm, cooldown)
     out = []
     for pieces, follows, v, dec in classes:
-        for a, b, t0, t1 in pieces:
+        for a, b, t0, t1 in _coalesce(pieces):
             out.append((a, b, t0, t1, follows, v, dec is None, NO_DECREASE if dec is None else dec))
     return out
 
 
+def _settled(classes, pos, lo, hi, cap, start: int, warm: float, cooldown: int) -> list[tuple]:
+    """Rest of `transfer` once every class holds a constant estimate and a
+    known last fall: no class can split any more, only merge. The states
+    (estimate, last fall) are replayed directly and carry their entry pieces
+    along unchanged."""
+    window = cooldown - 1
+    members: dict[tuple[float, int], list[list[Piece]]] = {}
+    for pieces, _, v, dec in classes:
+        members.setdefault((v, dec), []).append(pieces)
+    for r in range(start, len(pos)):
+        i = pos[r]
+        moved: dict[tuple[float, int], list[list[Piece]]] = {}
+        for (v, dec), groups in members.items():
+            if i <= 2:
+                e = warm
+            else:
+                e = hi[r] if lo[r] >= v else v
+                if i >= cooldown and dec < i - window and cap[r] < e:
+                    e = cap[r]
+            if e < v:
+                dec = i
+            if dec < i + 1 - window:
+                dec = NO_DECREASE
+            moved.setdefault((e, dec), []).extend(groups)
+        members = moved
+        if len(members) == 1:
+            ((v, dec),) = members
+            v, dec = _replay_from(pos, lo, hi, cap, r + 1, v, dec, warm, cooldown)
+            return [(-INF, INF, -cooldown, -1, False, v, False, dec)]
+    out = []
+    for (v, dec), groups in members.items():
+        for a, b, t0, t1 in _coalesce([q for g in groups for q in g]):
+            out.append((a, b, t0, t1, False, v, False, dec))
+    return out
+
+
 def apply(pieces: Sequence[tuple], k: int, p: float, t: int, cooldown: int) -> tuple[float, int]:
     """Exit state of a chunk starting at k, from its transfer pieces and entry (p, t).
 
