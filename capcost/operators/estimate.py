@@ -27,8 +27,11 @@ into UTC time chunks, so one very large series does not land in one task:
    giving each chunk its exact entry state;
 3. every chunk is replayed from its entry state, all in parallel.
 
-The rows are shuffled once, on (series, chunk); windows, transfers and the
-replay all run on that partitioning. A chunk's first fifteen rows take their
+Whether any series is that long is checked first (a count, then one small
+aggregate); when none is, series are replayed whole after one shuffle on the
+series key. Otherwise the rows are shuffled once, on (series, chunk),
+numbered, and checkpointed; the chunk table, the transfers and the replay all
+read that copy with its partitioning. A chunk's first fifteen rows take their
 trailing rates from the last fifteen rows before the chunk, carried over as a
 small per-chunk array. The result is identical to a sequential replay.
 """
@@ -393,7 +396,8 @@ def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[
 def _replay_batches(
     batches: Iterator[pd.DataFrame], utilisations: Sequence[int], cfg: C.CostConfig
 ) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
-    """Run the recursion over one series, batch by batch.
+    """Run the recursion over one chunk of a series (the whole series when it
+    is not split), batch by batch, from the chunk's entry state.
 
     Yields each input batch with its estimates (shape rows x targets), the
     previous row's estimates (NaN at row 0) and the rule that decided each estimate. With several targets the state is a vector
