@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import pickle
 import uuid
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,8 +168,16 @@ REPLAY_OUTPUT = T.StructType(
 REPLAY_STATE = T.StructType([T.StructField("rows", T.BinaryType())])
 
 
-def _trailing(u: np.ndarray, start: int, width: int, fn) -> list:
-    return [fn(u[max(0, i - width):i]) if i > 0 else np.nan for i in range(start, len(u))]
+def _trailing(u: np.ndarray, start: int, width: int, fn) -> np.ndarray:
+    """fn (np.nanmin or np.nanmax) of the `width` values before each position
+    from `start` on; NaN where there is none (position 0)."""
+    if start >= len(u):
+        return np.empty(0)
+    padded = np.concatenate([np.full(width, np.nan), np.asarray(u, dtype=np.float64)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, width)[start:len(u)]
+    with np.errstate(invalid="ignore"), warnings.catch_warnings():
+        warnings.simplefilter("ignore", RuntimeWarning)
+        return fn(windows, axis=1)
 
 
 def _empty_history() -> dict:
@@ -218,9 +227,9 @@ def replay_series(history: dict | None, new: pd.DataFrame, cfg: C.CostConfig) ->
     ext = np.concatenate([tail, u])
     start = len(tail) + p
     first = s(u[p:])
-    lo = s(_trailing(ext, start, cfg.scale_out_rows, np.min))
-    hi = s(_trailing(ext, start, cfg.scale_out_rows, np.max))
-    cap = s(_trailing(ext, start, cfg.scale_in_rows, np.max))
+    lo = s(_trailing(ext, start, cfg.scale_out_rows, np.nanmin))
+    hi = s(_trailing(ext, start, cfg.scale_out_rows, np.nanmax))
+    cap = s(_trailing(ext, start, cfg.scale_in_rows, np.nanmax))
     chain = np.concatenate([[h["prev"]], est[:p]]) if offset else est[:p]
     falls = np.flatnonzero(chain[1:] < chain[:-1]) + 1
     last_dec = int(h["last_dec"])
