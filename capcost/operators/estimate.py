@@ -87,8 +87,9 @@ def trailing_stats(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFra
 
 # Most series the replay splits into chunks. The split threshold is at least
 # total rows / MAX_SPLIT_SERIES, which bounds the list of split series that is
-# broadcast to every task.
-MAX_SPLIT_SERIES = 10_000
+# broadcast to every task (a few MB at most) while keeping each unsplit series
+# to a small share of the rows.
+MAX_SPLIT_SERIES = 100_000
 
 
 def _split_threshold(rows: DataFrame, cfg: C.CostConfig) -> int | None:
