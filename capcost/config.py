@@ -58,8 +58,10 @@ class CostConfig:
     cooldown_rows: int = 60
     # How the replay is spread over tasks; results do not depend on these.
     # A series with more rows than `replay_split_rows` is replayed in parallel
-    # chunks of `replay_chunk_seconds` each (UTC, aligned to the epoch).
+    # time chunks (aligned to the epoch) sized to hold about
+    # `replay_chunk_rows` rows each, at most `replay_chunk_seconds` long.
     replay_split_rows: int = 1_000_000
+    replay_chunk_rows: int = 250_000
     replay_chunk_seconds: int = 86_400
 
     def with_utilisation(self, utilisation: int) -> "CostConfig":

@@ -19,7 +19,9 @@ batches and carry three numbers of state from row to row.
 The unit of parallel work is a chunk of a series. A series of ordinary length
 is one chunk. A series with more rows than `replay_split_rows` (or than a
 share of all rows, so that at most `MAX_SPLIT_SERIES` series are split) is cut
-into UTC time chunks, so one very large series does not land in one task:
+into time chunks holding about `replay_chunk_rows` rows each (at most
+`replay_chunk_seconds` long), so one very large series does not land in one
+task:
 
 1. every chunk but a series' last is summarised as a transfer -- its exit
    state for every possible entry state (see `chunk_state`);
@@ -108,17 +110,27 @@ def _split_threshold(rows: DataFrame, cfg: C.CostConfig) -> int | None:
     return threshold if stats["longest"] > threshold else None
 
 
-def _split_series(rows: DataFrame, threshold: int) -> DataFrame:
-    """Series with more than `threshold` rows, with a `split` flag (at most MAX_SPLIT_SERIES rows)."""
-    counts = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") > threshold).select(*SERIES, F.lit(True).alias("split"))
+def _split_series(rows: DataFrame, threshold: int, cfg: C.CostConfig) -> DataFrame:
+    """Series with more than `threshold` rows (at most MAX_SPLIT_SERIES of
+    them) and the length of their chunks in microseconds, `width`: the span
+    that holds about `replay_chunk_rows` rows at the series' average rate,
+    at least a second and at most `replay_chunk_seconds`."""
+    counts = rows.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.unix_micros("timestamp")).alias("_first"),
+        F.max(F.unix_micros("timestamp")).alias("_last"),
+    )
+    span = F.col("_last") - F.col("_first") + F.lit(1)
+    width = F.floor(span.cast("double") * F.lit(float(cfg.replay_chunk_rows)) / F.col("rows").cast("double")).cast("long")
+    bounded = F.least(F.greatest(width, F.lit(1_000_000)), F.lit(cfg.replay_chunk_seconds * 1_000_000))
+    return counts.where(F.col("rows") > threshold).select(*SERIES, bounded.alias("width"))
 
 
-def _chunk_of(ts: str, seconds: int) -> F.Column:
-    """Number of the UTC period of `seconds` holding `ts` (floor, also before the epoch)."""
+def _chunk_of(ts: str, width: F.Column) -> F.Column:
+    """Number of the period of `width` microseconds holding `ts`, counted
+    from the epoch (floor, also before it)."""
     us = F.unix_micros(F.col(ts))
-    width = seconds * 1_000_000
-    return ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
+    return ((us - F.pmod(us, width)) / width).cast("long")
 
 
 def _context(ctx: str, j: F.Column, width: int) -> F.Column:
@@ -160,7 +172,7 @@ def _stage(metrics: DataFrame, cfg: C.CostConfig) -> tuple[DataFrame, bool]:
     threshold = _split_threshold(rows, cfg)
     if threshold is None:
         return _whole_series_rows(rows, cfg), False
-    return _chunked_rows(rows, _split_series(rows, threshold), cfg), True
+    return _chunked_rows(rows, _split_series(rows, threshold, cfg), cfg), True
 
 
 def replay_rows(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -179,8 +191,8 @@ def _chunk_plan(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> tuple[D
     w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
     rows = (
         rows.join(F.broadcast(split), SERIES, "left")
-        .withColumn("chunk", F.when(F.col("split"), _chunk_of("timestamp", cfg.replay_chunk_seconds)).otherwise(F.lit(0)))
-        .drop("split")
+        .withColumn("chunk", F.when(F.col("width").isNotNull(), _chunk_of("timestamp", F.col("width"))).otherwise(F.lit(0)))
+        .drop("width")
         # The one shuffle of the rows; the partition count is fixed on purpose:
         # rows are few bytes but each costs Python time, so adaptive execution
         # must not merge the partitions into a handful of tasks by size.
@@ -256,7 +268,7 @@ def trailing_frame_rows(metrics: DataFrame, width: int, cfg: C.CostConfig = C.DE
         spread = rows.repartition(replay_partitions(rows.sparkSession), *SERIES)
         return spread.select("*", F.lit(0).cast("long").alias("chunk"), (F.row_number().over(series_window()) - 1).cast("long").alias("i"),
                              F.lit(False).alias("context")), [*SERIES, "chunk"]
-    local, chunks = _chunk_plan(rows, _split_series(rows, threshold), cfg)
+    local, chunks = _chunk_plan(rows, _split_series(rows, threshold, cfg), cfg)
     # A row is needed by every later chunk starting at most `width` rows after
     # it; every chunk has a row, so only the next `width` chunks can need it.
     wc = Window.partitionBy(*SERIES).orderBy("chunk")

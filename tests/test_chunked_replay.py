@@ -92,13 +92,18 @@ def _replay(spark, rows, cfg):
     return out
 
 
-def test_split_series_match_the_literal_rule(spark):
+# Chunks sized by rows: about 25 rows each, whatever the series' rate.
+BY_ROWS = replace(C.DEFAULT, replay_split_rows=40, replay_chunk_rows=25)
+
+
+@pytest.mark.parametrize("cfg", [SPLIT, BY_ROWS], ids=["ten_minutes", "by_rows"])
+def test_split_series_match_the_literal_rule(spark, cfg):
     rows, expected = [], {}
     for k in range(8):
         units = spiky(30 + 97 * k, 500 + k)
         rows += series_rows(f"s{k}", units)
         expected[(f"s{k}", READ)] = literal_estimates(units)
-    assert _replay(spark, rows, SPLIT) == expected
+    assert _replay(spark, rows, cfg) == expected
 
 
 def test_split_series_with_gaps_copies_and_tiny_chunks(spark):
