@@ -24,9 +24,10 @@ threshold falls inside them and merge when they reach the same state;
 almost always a scale-out, warm-up or scale-in makes every class constant
 within a few rows, after which the rest of the chunk is a plain replay.
 
-`compose` then walks a series' chunks in order through their transfers,
-which are a handful of rows per chunk, and yields each chunk's exact entry
-state; the chunks are finally replayed in parallel from those states.
+`apply` reads the exit state of one entry state off a transfer. Walking a
+series' chunks in order through their transfers (a handful of rows per
+chunk) yields each chunk's exact entry state, from which the chunks are
+finally replayed in parallel (see `estimate.chunk_entries`).
 """
 
 from __future__ import annotations
