@@ -42,6 +42,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,9 @@ def trailing_stats(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFra
 
 # ---------------------------------------------------------------- chunks of a series
 
+# Fewest rows a chunk is sized for when several targets share the replay.
+MIN_CHUNK_ROWS = 2_000
+
 # Most series the replay splits into chunks. The split threshold is at least
 # total rows / MAX_SPLIT_SERIES, which bounds the list of split series that is
 # broadcast to every task (a few MB at most) while keeping each unsplit series
@@ -381,7 +385,10 @@ def _replay_input(metrics: DataFrame, cfg: C.CostConfig, utilisations: Sequence[
     """Replay rows and the key to group them by. In chunks after a series'
     first, the first row carries the chunk's entry state (`entry_p`,
     `entry_t`, per target)."""
-    staged, chunked = _stage(metrics, cfg)
+    # Each target is summarised and replayed separately in a chunk's task, so
+    # chunks hold proportionally fewer rows when several targets are replayed.
+    rows_per_chunk = max(cfg.replay_chunk_rows // len(utilisations), MIN_CHUNK_ROWS)
+    staged, chunked = _stage(metrics, replace(cfg, replay_chunk_rows=min(rows_per_chunk, cfg.replay_chunk_rows)))
     # Only what the grouped maps read crosses over to Python.
     needed = [*schemas.METRICS_COLUMNS, "unitps", "i", "prev2_min", "prev2_max", "prev15_max"]
     if not chunked:
