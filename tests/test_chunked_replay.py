@@ -106,7 +106,8 @@ def test_split_series_match_the_literal_rule(spark, cfg):
     assert _replay(spark, rows, cfg) == expected
 
 
-def test_split_series_with_gaps_copies_and_tiny_chunks(spark):
+@pytest.mark.parametrize("cfg", [SPLIT, BY_ROWS], ids=["ten_minutes", "by_rows"])
+def test_split_series_with_gaps_copies_and_tiny_chunks(spark, cfg):
     # Made-up rows: a series whose ten-minute chunks hold 1 to 40 rows, with
     # repeated minutes and long quiet gaps between bursts.
     rnd = random.Random(3)
@@ -119,7 +120,7 @@ def test_split_series_with_gaps_copies_and_tiny_chunks(spark):
             rows.append((READ, "Sum", T0 + timedelta(minutes=minute), "g", unit))
     rows.sort(key=lambda r: (r[2], r[4]))
     ordered = [r[4] for r in rows]
-    assert _replay(spark, rows, SPLIT)[("g", READ)] == literal_estimates(ordered)
+    assert _replay(spark, rows, cfg)[("g", READ)] == literal_estimates(ordered)
 
 
 def test_trailing_rates_cross_chunk_boundaries(spark):
