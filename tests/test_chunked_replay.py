@@ -202,3 +202,13 @@ def test_split_estimate_equals_whole_estimate_on_the_tables(spark, request, tabl
     whole = spark_pdf(E.estimate_capacity(metrics))
     hourly = replace(C.DEFAULT, replay_split_rows=50, replay_chunk_seconds=3600)
     assert_same_rows(spark_pdf(E.estimate_capacity(metrics, hourly)), whole, rtol=0, atol=0)
+
+
+def test_rule_of_every_row_does_not_depend_on_splitting(spark, sf001):
+    from capcost.sources import tables
+    from compare import assert_same_rows, spark_pdf
+
+    metrics = tables.metrics(spark, sf001)
+    whole = spark_pdf(E.estimate_with_branches(metrics))
+    hourly = replace(C.DEFAULT, replay_split_rows=50, replay_chunk_seconds=3600)
+    assert_same_rows(spark_pdf(E.estimate_with_branches(metrics, hourly)), whole, rtol=0, atol=0)
