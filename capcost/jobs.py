@@ -382,6 +382,11 @@ def reserved_break_even(spark: SparkSession, folder: str) -> DataFrame:
     return reserved.reserved_break_even(_metrics(spark, folder))
 
 
+def reserved_coverage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour by hour, what the break-even reserved level covers and costs."""
+    return reserved.reserved_coverage_by_hour(_metrics(spark, folder))
+
+
 def account_hourly_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return reserved.account_hourly_capacity(_metrics(spark, folder))
 

@@ -155,3 +155,36 @@ def reserved_break_even(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> Da
         F.col("b.cost").alias("best_cost"),
         "no_reserve_cost",
     )
+
+
+def reserved_coverage_by_hour(metrics: DataFrame, levels: DataFrame | None = None, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
+    """Per direction and hour, how much of the recorded account-wide capacity
+    a reserved level covers and what the hour costs with it.
+
+    `levels` holds one `level` per provisioned `metric_name`; by default the
+    break-even levels of `reserved_break_even`. The reserved level is paid
+    every hour whether used or not; capacity above it is paid at the normal
+    provisioned rate. Hours whose recorded units are all null have no sum and
+    are left out, as in the break-even search. Summed over the hours,
+    `total_cost` is the break-even search's cost of that level.
+    """
+    if levels is None:
+        levels = reserved_break_even(metrics, cfg).select("metric_name", F.col("best_level").alias("level"))
+    hourly = _actual_hourly(metrics).where(F.col("unit").isNotNull())
+    rr = X.by_direction("metric_name", cfg.reserved_read_rate, cfg.reserved_write_rate)
+    nr = X.by_direction("metric_name", cfg.provisioned_read_rate, cfg.provisioned_write_rate)
+    level = F.col("level")
+    uncovered = F.greatest(F.col("unit") - level, F.lit(0.0))
+    # One level per direction: the broadcast side has at most two rows.
+    return hourly.join(F.broadcast(levels), "metric_name").select(
+        "metric_name",
+        "timestamp",
+        F.col("unit").alias("capacity"),
+        level.alias("reserved_level"),
+        F.least(F.col("unit"), level.cast("double")).alias("covered"),
+        uncovered.alias("uncovered"),
+        (level * rr).alias("reserved_cost"),
+        (uncovered * nr).alias("uncovered_cost"),
+        (level * rr + uncovered * nr).alias("total_cost"),
+        (F.col("unit") * nr).alias("normal_cost"),
+    )
