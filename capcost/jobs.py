@@ -328,6 +328,10 @@ def cost_by_utilisation_target(spark: SparkSession, folder: str, targets=TARGETS
     return R.cost_by_utilisation_target(_metrics(spark, folder), targets)
 
 
+def mode_recommendation_by_target_and_day(spark: SparkSession, folder: str, targets=TARGETS) -> DataFrame:
+    return R.mode_recommendation_by_target_and_day(_metrics(spark, folder), targets)
+
+
 # ---------------------------------------------------------------- recommendations
 
 

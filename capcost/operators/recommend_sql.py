@@ -52,6 +52,12 @@ WITH RECURSIVE {mode_ctes(targets="(SELECT CAST(unnest([50, 60, 70, 80, 90]) AS
 SELECT target, name, currentmode, purposedmode, provisionedcost, ondemandcost, estcost FROM mode_recommendation
 """
 
+MODE_RECOMMENDATION_BY_TARGET_AND_DAY_SQL = f"""
+WITH RECURSIVE {mode_ctes(targets="(SELECT CAST(unnest([50, 60, 70, 80, 90]) AS INTEGER) AS target)", by_day=True)}
+SELECT target, day, name, basetable, currentmode, purposedmode, provisionedcost, ondemandcost, diff, estcost, currentcost
+FROM mode_recommendation
+"""
+
 MODE_BY_BASETABLE_SQL = f"""
 WITH RECURSIVE {MODE_CTES},
 sums AS (
