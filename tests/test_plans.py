@@ -46,12 +46,13 @@ def test_split_series_shuffle_their_rows_once(spark, sf001):
 def test_minute_windows_stay_within_a_series_day(spark, sf001):
     import re
 
-    from capcost.operators import profile, quality
+    from capcost.operators import profile, quality, recommend
 
     metrics = tables.metrics(spark, sf001)
     # A window over a whole series ordered by time would put the series in one task.
     whole_series = re.compile(r"Window \[.*\], \[name#\d+, metric_name#\d+\], \[timestamp#\d+")
-    for df in (quality.series_coverage(metrics), profile.activity_sessions(metrics)):
+    switches = recommend.mode_switches(cost.cost_comparison(metrics))
+    for df in (quality.series_coverage(metrics), profile.activity_sessions(metrics), switches):
         text = plan(df)
         assert "Window" in text
         assert not whole_series.search(text)
