@@ -190,7 +190,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     measured = F.arrow_udf(lambda text: pa.array(list(statistics(text)), pa.list_(pa.float64())), "array<double>")
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", measured("text").alias("s")).toPandas()
     found = found.sort_values("doc_id", kind="stable")
-    features = np.array(found["s"].tolist(), float).reshape(len(found), -1)[:, len(COUNTS) :].reshape(len(found), -1)
+    features = np.array(found["s"].tolist(), float).reshape(-1, len(COUNTS) + len(FEATURES))[:, len(COUNTS) :]
     return fit_trees(features, found["quality"].to_numpy(float))
 
 
