@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,8 +44,17 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(ranks: bytes) -> dict[int, bytes]:
-    return {int(r): base64.b64decode(t) for t, r in map(bytes.split, ranks.splitlines())}
+def _token_bytes(ranks: bytes) -> pa.Array:
+    """Bytes of each token, in the order of their numbers from 0."""
+    tokens = {int(r): base64.b64decode(t) for t, r in map(bytes.split, ranks.splitlines())}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _lists(tokens: Iterable[list[int]]) -> pa.Array:
+    """Token numbers of each text as one Arrow column."""
+    arrays = [array("i", ids) for ids in tokens]
+    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(arrays), np.int32)))
 
 
 def shared_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -98,7 +108,7 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, chunk_chars: int = CHUNK_CHA
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
         one = encoding(ranks.value).encode_ordinary
-        return pa.array([one(t) for t in text.to_pylist()], pa.list_(pa.int32()))
+        return _lists(map(one, text.to_pylist()))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,12 +144,17 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, chunk_chars: int = CHUNK_CHA
 
 
 def decoded(ids: Column, ranks: Broadcast) -> Column:
-    """The bytes of token numbers, concatenated; they need not be valid UTF-8 when the tokens stop inside a character."""
+    """The bytes of token numbers, concatenated; of none for a null. They need not be valid UTF-8 when the tokens stop inside a character."""
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = _token_bytes(ranks.value).__getitem__
-        return pa.array([None if i is None else b"".join(map(token, i)) for i in ids.to_pylist()], pa.binary())
+        # The tokens' bytes lie end to end in the column taken, so a text's bytes are one slice of it.
+        bounds = ids.offsets.to_numpy()
+        taken = _token_bytes(ranks.value).take(ids.values[bounds[0] : bounds[-1]])
+        ends = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
+        data = taken.buffers()[2]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[bounds - bounds[0]].tobytes()), data or pa.py_buffer(b"")])
+        return texts.cast(pa.binary())
 
     return decode(ids)
 
