@@ -487,10 +487,9 @@ def streaming_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_dedup_datapoints(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore.for_run(spark)
-    output = store.table_path("datapoints_once")
-    q = Q.start_dedup(spark, _stream_source(folder, "datapoints"), output, Q.new_checkpoint(spark, "datapoints_once"))
+    q = Q.start_dedup(spark, _stream_source(folder, "datapoints"), store, "datapoints_once", Q.new_checkpoint(spark, "datapoints_once"))
     q.awaitTermination()
-    return Q.read_dedup(spark, output)
+    return Q.read_dedup(store, "datapoints_once")
 
 
 def streaming_capacity_estimate(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,16 @@ to hold running totals, however late an observation arrives.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from capcost.functions import columns as X
 from capcost.sources.store import TableStore
 
+DAY_SECONDS = 86_400
+
 
 def delta_writer(store: TableStore, table: str, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function appending `transform(batch, batch_id)` to `table` once per micro-batch id."""
@@ -32,3 +37,37 @@ def delta_writer(store: TableStore, table: str, transform: Callable[[DataFrame,
         store.commit(table, st, version)
 
     return write
+
+
+def _on_days_of(batch: DataFrame, time: str) -> Column:
+    """A filter for the UTC days on which the micro-batch has rows, as plain bounds that reach the scan."""
+    day_starts = batch.select(F.unix_micros(X.floor_to(time, DAY_SECONDS)).alias("d")).distinct().collect()
+    spans: list[list[int]] = []
+    for start in sorted(r["d"] for r in day_starts if r["d"] is not None):
+        if spans and spans[-1][1] == start:
+            spans[-1][1] += DAY_SECONDS * 1_000_000
+        else:
+            spans.append([start, start + DAY_SECONDS * 1_000_000])
+    within = [(F.col(time) >= F.timestamp_micros(F.lit(a))) & (F.col(time) < F.timestamp_micros(F.lit(b))) for a, b in spans]
+    return reduce(Column.__or__, within, F.col(time).isNull())
+
+
+def accept_new(store: TableStore, table: str, batch: DataFrame, batch_id: int, arrived: str) -> DataFrame:
+    """The distinct rows of a micro-batch that `table` did not hold before it, appended to the table once.
+
+    Equal rows have equal arrival times, so only the stored rows of the days on
+    which the micro-batch's rows arrived are compared, however old those are. A
+    replayed micro-batch gets the rows it was given the first time.
+    """
+    version, state = store.version(table), store.state(table)
+    read = batch.sparkSession.read.schema(batch.schema)
+    if batch_id > state.get("applied_batch", -1):
+        fresh = batch.dropDuplicates()
+        if state["batches"]:
+            seen = read.parquet(*state["batches"]).where(_on_days_of(batch, arrived)).alias("seen")
+            same = reduce(Column.__and__, (F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in batch.columns))
+            fresh = fresh.alias("new").join(seen, same, "left_anti")
+        state["batches"] = state["batches"] + [store.write_batch(table, fresh)]
+        state["applied_batch"] = batch_id
+        store.commit(table, state, version)
+    return read.parquet(state["batches"][-1])

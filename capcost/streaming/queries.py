@@ -4,10 +4,10 @@ Sources are parquet files landing in a folder (or a glob naming one table);
 every query is checkpointed, so it can be stopped and started again and
 picks up where it left off.
 
-* Redelivered observations are identical rows, including their arrival time,
-  so de-duplication keys on the whole row with a watermark on `received_at`:
-  the state holds only the rows of the last day of arrivals, while event time
-  (`ts`) may lag by days without anything being dropped.
+* Redelivered observations are identical rows, including their arrival time.
+  Each micro-batch is compared with the stored rows of the days on which its
+  own rows arrived, so every observation counts once in whatever order files
+  land, and none is dropped for being late.
 * Rollups and costs write per-micro-batch partial aggregates through
   `deltas.delta_writer`; readers add the partials up per key. This keeps
   late observations exact without an ever-growing aggregation state.
@@ -39,9 +39,7 @@ from capcost.functions import columns as X
 from capcost.operators import chunk_state as CS
 from capcost.operators import estimate as E
 from capcost.sources.store import TableStore
-from capcost.streaming.deltas import delta_writer
-
-DEDUP_DELAY = "1 day"
+from capcost.streaming.deltas import accept_new, delta_writer
 
 
 def new_checkpoint(spark: SparkSession, name: str) -> str:
@@ -56,11 +54,6 @@ def stream(spark: SparkSession, source: str, schema: T.StructType, max_files: in
     return reader.parquet(source)
 
 
-def deduplicated(observations: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each distinct observation once; state is kept for `delay` of arrival time."""
-    return observations.withWatermark("received_at", delay).dropDuplicates(schemas.DATAPOINTS_COLUMNS)
-
-
 def _start(df: DataFrame, writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -80,11 +73,18 @@ def start_rollup(
     spark: SparkSession, source: str, store: TableStore, table: str, checkpoint: str,
     metrics: tuple, seconds: int, max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream observations of `metrics` into per-micro-batch (sum, count) partials of `seconds`-long periods."""
+    """Stream observations of `metrics` into per-micro-batch (sum, count) partials of `seconds`-long periods.
+
+    The distinct observations are kept beside the partials, in `<table>_observations`.
+    """
     obs = stream(spark, source, schemas.DATAPOINTS, max_files).where(
         F.col("metric_name").isin(*metrics) & F.col("value").isNotNull()
     )
-    return _start(deduplicated(obs), delta_writer(store, table, lambda b, _: _partial_rollup(b, seconds)), checkpoint, available_now)
+
+    def partial(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _partial_rollup(accept_new(store, f"{table}_observations", batch, batch_id, "received_at"), seconds)
+
+    return _start(obs, delta_writer(store, table, partial), checkpoint, available_now)
 
 
 def read_rollup(store: TableStore, table: str, statistic: str) -> DataFrame:
@@ -136,18 +136,16 @@ def read_hourly_cost(store: TableStore, table: str, cfg: C.CostConfig = C.DEFAUL
 
 
 def start_dedup(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files: int | None = None, available_now: bool = True
+    spark: SparkSession, source: str, store: TableStore, table: str, checkpoint: str,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Each distinct observation appended once to the parquet folder `output`
-    (the file sink's commit log makes the output exactly-once)."""
+    """Each distinct observation appended to the stored table once."""
     obs = stream(spark, source, schemas.DATAPOINTS, max_files)
-    w = deduplicated(obs).writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.outputMode("append").start()
+    return _start(obs, lambda batch, batch_id: accept_new(store, table, batch, batch_id, "received_at"), checkpoint, available_now)
 
 
-def read_dedup(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(schemas.DATAPOINTS).parquet(output)
+def read_dedup(store: TableStore, table: str) -> DataFrame:
+    return store.read(table, schemas.DATAPOINTS)
 
 
 # ---------------------------------------------------------------- the replay

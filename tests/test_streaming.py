@@ -47,6 +47,24 @@ def test_minute_rollup_counts_each_observation_once_across_restarts(spark, sf001
     assert_same_rows(spark_pdf(Q.read_rollup(store, "m", "Sum")), spark_pdf(ingest.rollup_consumed_minute(dp)))
 
 
+def test_files_out_of_arrival_order_lose_no_observation(spark, odd):
+    dp = tables.datapoints(spark, odd)
+    src = tempfile.mkdtemp(prefix="capcost-stream-src-")
+    # The table's own order is unrelated to arrival; the files hold its rows in that order, with copies apart.
+    split_into_files(dp.withColumn("_at", F.monotonically_increasing_id()), src, 4, ["_at"])
+    store = TableStore.for_run(spark)
+    consumed, provisioned = (f"Consumed{d}CapacityUnits" for d in ("Read", "Write")), (f"Provisioned{d}CapacityUnits" for d in ("Read", "Write"))
+    kinds = {"minutes": (tuple(consumed), 60), "hours": (tuple(provisioned), 3600)}
+    checkpoints = {name: Q.new_checkpoint(spark, name) for name in ("once", *kinds)}
+    for files in (f"{src}/part-00[12]", f"{src}/part-*"):  # stopped and started again in between
+        Q.start_dedup(spark, files, store, "once", checkpoints["once"], max_files=1).awaitTermination()
+        for name, (metrics, seconds) in kinds.items():
+            Q.start_rollup(spark, files, store, name, checkpoints[name], metrics, seconds, max_files=1).awaitTermination()
+    assert_same_rows(spark_pdf(Q.read_dedup(store, "once")), spark_pdf(dp.distinct()))
+    assert_same_rows(spark_pdf(Q.read_rollup(store, "minutes", "Sum")), spark_pdf(ingest.rollup_consumed_minute(dp)))
+    assert_same_rows(spark_pdf(Q.read_rollup(store, "hours", "Average")), spark_pdf(ingest.rollup_provisioned_hour(dp)))
+
+
 def test_replayed_micro_batch_is_not_written_twice(spark, tiny):
     from capcost.streaming.deltas import delta_writer
 
