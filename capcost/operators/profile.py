@@ -162,26 +162,29 @@ def consumption_anomalies(
     return flagged.select("name", "metric_name", "timestamp", "unit", "unitps", "baseline", "spread", "zscore")
 
 
-def consumption_forecast(metrics: DataFrame, horizon_days: int = 7, history_days: int = 7, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
-    """Seasonal forecast of each series' hourly consumption and on-demand cost.
-
-    For each series, the forecast for an hour of day is the mean of that hour's
-    totals over the series' last `history_days` days (hours without rows count
-    as zero), repeated for the `horizon_days` days after the series' last hour.
+def consumption_forecast(metrics: DataFrame, horizon_days: int = 7, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
+    """Forecast of each series' hourly consumption, priced in both capacity modes.
+
+    All series are forecast for the same hours, the `horizon_days` days after
+    the last hour of the data. The forecast for an hour is the mean over the
+    same hour of the week since the series began, hours without rows counting
+    as zero; where the series is too short to have that hour, it is the mean
+    over all its hours. Provisioned capacity is what serves the forecast at the
+    target utilisation, at least the minimum.
     """
-    hourly = cost.hourly_ondemand_cost(metrics, cfg).where(F.col("unit").isNotNull())
-    last = hourly.groupBy(*SERIES).agg(F.max("timestamp").alias("last_hour"))
-    recent = hourly.join(last, SERIES).where(
-        F.col("timestamp") > F.timestamp_micros(F.unix_micros("last_hour") - F.lit(history_days * 86_400_000_000))
-    )
-    profile = recent.groupBy(*SERIES, X.utc_hour_of_day("timestamp").alias("hour")).agg(
-        (F.sum("unit") / F.lit(float(history_days))).alias("forecast_unit")
+    hour, week = 3_600_000_000, 7 * 24 * 3_600_000_000
+    hourly = cost.hourly_ondemand_cost(metrics, cfg).where(F.col("unit").isNotNull()).select(*SERIES, F.unix_micros("timestamp").alias("t"), "unit")
+    end = hourly.agg(F.max("t")).first()[0] or 0
+    slots = hourly.groupBy(*SERIES, F.pmod("t", F.lit(week)).alias("slot")).agg(F.sum("unit").alias("slot_units"))
+    series = hourly.groupBy(*SERIES).agg(F.min("t").alias("first"), F.sum("unit").alias("units"))
+    future = series.withColumn("at", F.explode(F.sequence(F.lit(end + hour), F.lit(end + horizon_days * 24 * hour), F.lit(hour))))
+    joined = future.withColumn("slot", F.pmod("at", F.lit(week))).join(slots, [*SERIES, "slot"], "left")
+    # How often this hour of the week lies between the series' first hour and the end of the data.
+    times = F.floor((F.col("at") - F.col("first")) / F.lit(week)) - F.ceil((F.col("at") - F.lit(end)) / F.lit(week)) + 1
+    unit = F.when(times > 0, F.coalesce("slot_units", F.lit(0.0)) / times).otherwise(F.col("units") / ((F.lit(end + hour) - F.col("first")) / F.lit(hour)))
+    capacity = F.greatest(F.lit(cfg.minimum_units), F.col("forecast_unit") / F.lit(3600.0) * F.lit(100.0 / cfg.utilisation))
+    return joined.select(*SERIES, F.timestamp_micros("at").alias("timestamp"), unit.alias("forecast_unit")).select(
+        "*",
+        X.ondemand_cost("forecast_unit", "metric_name", cfg).alias("ondemand_cost"),
+        (capacity * X.provisioned_rate("metric_name", cfg)).alias("provisioned_cost"),
     )
-    future = last.select(
-        *SERIES,
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days * 24))).alias("step"),
-        "last_hour",
-    ).select(*SERIES, F.timestamp_micros(F.unix_micros("last_hour") + F.col("step") * F.lit(3_600_000_000)).alias("timestamp"))
-    out = future.withColumn("hour", X.utc_hour_of_day("timestamp")).join(profile, [*SERIES, "hour"], "left")
-    unit = F.coalesce("forecast_unit", F.lit(0.0))
-    return out.select(*SERIES, "timestamp", unit.alias("forecast_unit"), X.ondemand_cost(unit, "metric_name", cfg).alias("forecast_cost"))

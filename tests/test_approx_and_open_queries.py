@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 
 from capcost import jobs
+from capcost.operators import profile
 from capcost.operators import raw_sql
 from compare import duck, spark_pdf
 
@@ -55,12 +56,23 @@ def test_anomalies_are_spikes_over_recent_history(spark, sf001):
     assert ((got["zscore"] > 4) | got["zscore"].isna()).all()
 
 
-def test_forecast_covers_the_next_week_per_series(spark, sf001):
+def test_forecast_covers_the_week_after_the_data_for_every_series(spark, sf001):
     got = spark_pdf(jobs.consumption_forecast(spark, sf001))
-    per = got.groupby(["name", "metric_name"]).size()
-    assert (per == 7 * 24).all()
-    assert (got["forecast_unit"] >= 0).all()
     hourly = spark_pdf(jobs.hourly_ondemand_cost(spark, sf001))
-    last = hourly.groupby(["name", "metric_name"])["timestamp"].max()
-    first = got.groupby(["name", "metric_name"])["timestamp"].min()
-    assert ((first - last.loc[first.index]) == pd.Timedelta(hours=1)).all()
+    want = pd.date_range(hourly["timestamp"].max() + pd.Timedelta(hours=1), periods=7 * 24, freq="h")
+    for _, g in got.groupby(["name", "metric_name"]):
+        assert sorted(g["timestamp"]) == list(want)
+    assert (got["forecast_unit"] >= 0).all() and (got["provisioned_cost"] > 0).all()
+
+
+def test_forecast_of_a_weekly_pattern(spark):
+    """One series repeats a made-up week, one stops early, one has only the last hour."""
+    hours = pd.date_range("2026-03-02", periods=21 * 24, freq="h")
+    units = [float(100 * h.dayofweek + h.hour) for h in hours]
+    rows = [("weekly", h, u) for h, u in zip(hours, units)] + [("stopped", h, 7.0) for h in hours[: 7 * 24]] + [("new", hours[-1], 5.0)]
+    table = pd.DataFrame(rows, columns=["name", "timestamp", "unit"]).assign(metric_name="ConsumedReadCapacityUnits", statistic="Sum")
+    got = spark_pdf(profile.consumption_forecast(spark.createDataFrame(table))).sort_values("timestamp")
+    weekly = got[got["name"] == "weekly"]
+    assert np.allclose(weekly["forecast_unit"], [100 * t.dayofweek + t.hour for t in weekly["timestamp"]])
+    assert np.allclose(got[got["name"] == "stopped"]["forecast_unit"], 7 / 3)
+    assert np.allclose(got[got["name"] == "new"]["forecast_unit"], 5)
