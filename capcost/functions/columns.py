@@ -70,7 +70,7 @@ def utc_weekday(ts: str | Column) -> Column:
 
 def parse_utc_timestamp(text: str | Column) -> Column:
     """Parse exactly `YYYY-MM-DD HH:MM:SS` as a UTC instant; anything else gives null."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
     t = col(text)
     fields = [F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7)]
     parsed = F.try_make_timestamp(*fields[:5], fields[5].cast("decimal(16,6)"), F.lit("UTC"))
