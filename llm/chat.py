@@ -25,8 +25,6 @@ CONTROL = (START, SEPARATOR, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/I
 
 _ESCAPABLE = re.compile("|".join(rf"{re.escape(c[0])}\\*(?={re.escape(c[1:])})" for c in CONTROL))
 _ESCAPED = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
-_CONTROL = re.compile("|".join(map(re.escape, CONTROL)))
-_TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}\n", re.DOTALL)
 
 
 def escaped(text: str) -> str:
@@ -34,18 +32,24 @@ def escaped(text: str) -> str:
 
 
 def unescaped(text: str) -> str:
-    return _ESCAPED.sub("", text)
+    return _ESCAPED.sub("", text) if "\\" in text else text
+
+
+def _has_control(text: str) -> bool:
+    return any(c in text for c in CONTROL)
 
 
 def parsed(text: str) -> list[tuple[str, str, int, int]]:
     """Turns of a rendered conversation: role, text, and where the text stands, from start to end."""
     turns, at = [], 0
     while at < len(text):
-        m = _TURN.match(text, at)
-        if not m:
+        middle = text.find(SEPARATOR, at)
+        end = text.find(f"{END}\n", middle)
+        if not text.startswith(START, at) or middle < 0 or end < 0:
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescaped(m[1]), unescaped(m[2]), *m.span(2)))
-        at = m.end()
+        start = middle + len(SEPARATOR)
+        turns.append((unescaped(text[at + len(START) : middle]), unescaped(text[start:end]), start, end))
+        at = end + len(END) + 1
     return turns
 
 
@@ -65,7 +69,7 @@ def rendered(turns: list[tuple[str, str]]) -> str:
     parts = []
     for role, text in turns:
         part = one(role, text)
-        if _CONTROL.search(role) or _CONTROL.search(text) or not _comes_back(part, [(role, text)]):
+        if _has_control(role) or _has_control(text) or not _comes_back(part, [(role, text)]):
             part = one(escaped(role), escaped(text))
         parts.append(part)
     whole = "".join(parts)
