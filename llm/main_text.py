@@ -27,6 +27,8 @@ from llm.storage import table
 MIN_IMPORTANCE = 0.2
 #: Pages of a host that must have an element before its importance counts.
 MIN_PAGES = 10
+#: Parts into which each host's pages are dealt when they meet what is known of the host.
+HOST_PARTS = 64
 #: Weight of the content in an element's importance; the rest is its presentation's.
 CONTENT_WEIGHT = 0.9
 
@@ -193,12 +195,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of(F.col("url").cast("string")).alias("host"))
     low = site_importance(pages.select("host", "html")).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
-    low = low.groupBy("host").agg(F.collect_set("path").alias("low"))
+    low = low.groupBy("host").agg(F.collect_set("path").alias("low")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
 
     def extract(page: pa.Array, low: pa.Array) -> pa.Array:
         return pa.array([main_text(p, frozenset(paths or ())) for p, paths in zip(page.to_pylist(), low.to_pylist(), strict=True)], pa.string())
 
-    return pages.join(low, "host", "left").select("page_id", "url", F.arrow_udf(extract, "string")("html", "low").alias("text"))
+    return pages.join(low, ["host", "part"], "left").select("page_id", "url", F.arrow_udf(extract, "string")("html", "low").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
