@@ -20,11 +20,6 @@ def col(c: str | Column) -> Column:
 # ---------------------------------------------------------------- time
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """Seconds since the epoch, with the microseconds kept as a fraction."""
-    return F.unix_micros(col(ts)) / F.lit(1_000_000.0)
-
-
 def _floor_micros(ts: str | Column, period_micros: int) -> Column:
     """Epoch microseconds of `ts` rounded down to a multiple of `period_micros`, in integer arithmetic."""
     us = F.unix_micros(col(ts))
@@ -40,10 +35,6 @@ def hour_start(ts: str | Column) -> Column:
     return floor_to(ts, 3600)
 
 
-def minute_start(ts: str | Column) -> Column:
-    return floor_to(ts, 60)
-
-
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
@@ -115,16 +106,6 @@ def is_provisioned(metric: str | Column = "metric_name") -> Column:
     return col(metric).isin(*C.PROVISIONED_METRICS)
 
 
-def provisioned_metric(metric: str | Column = "metric_name") -> Column:
-    """The provisioned metric of the same direction as a consumed one."""
-    m = col(metric)
-    return (
-        F.when(m == C.CONSUMED_READ, F.lit(C.PROVISIONED_READ))
-        .when(m == C.CONSUMED_WRITE, F.lit(C.PROVISIONED_WRITE))
-        .otherwise(m)
-    )
-
-
 def consumed_metric(metric: str | Column = "metric_name") -> Column:
     m = col(metric)
     return (
@@ -159,10 +140,6 @@ def provisioned_rate(metric: str | Column, cfg: C.CostConfig = C.DEFAULT) -> Col
     return by_direction(metric, cfg.provisioned_read_rate, cfg.provisioned_write_rate)
 
 
-def reserved_rate(metric: str | Column, cfg: C.CostConfig = C.DEFAULT) -> Column:
-    return by_direction(metric, cfg.reserved_read_rate, cfg.reserved_write_rate)
-
-
 def ondemand_cost(unit: str | Column, metric: str | Column, cfg: C.CostConfig = C.DEFAULT) -> Column:
     """On-demand price of a unit sum: units / 1e6 * rate per million."""
     rate = by_direction(metric, cfg.ondemand_read_rate, cfg.ondemand_write_rate)

@@ -4,7 +4,9 @@ Every job takes a Spark session and the folder holding the parquet tables
 (`metrics.parquet`, `metrics_batch.parquet`, `datapoints.parquet`,
 `run_requests.parquet`) and returns a DataFrame. Jobs that store tables write
 them under a new run folder of the session's table store (see
-`capcost.session.store_root`). Parameters a job needs beyond its tables have
+`capcost.session.store_root`), or in the `store` they are given: tables in one
+store last from run to run, so inserts add up and a stopped collection goes on
+where it was. Parameters a job needs beyond its tables have
 the defaults listed below and can be passed as keyword arguments.
 """
 
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from capcost import config as C
 from capcost import schemas
 from capcost.operators import batches, cost, estimate, ingest, quality, raw, recommend, requests, reserved
-from capcost.operators import profile, utilisation
+from capcost.operators import profile, schedule, utilisation
+from capcost.plans import nightly
 from capcost.plans import run as R
 from capcost.sources import tables as T
 from capcost.sources.store import TableStore
@@ -107,24 +110,26 @@ def _empty_metrics(spark):
     return spark.createDataFrame([], schemas.METRICS)
 
 
-def ingest_metrics(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+def ingest_metrics(spark: SparkSession, folder: str, request_id: int | None = None, store: TableStore | None = None) -> DataFrame:
     """Collect one valid request (default: the first submitted) into its destination table."""
     reqs = T.run_requests(spark, folder)
     request = R.first_valid_request(reqs if request_id is None else reqs.where(F.col("request_id") == request_id))
     if request is None:
         return _empty_metrics(spark)
-    store = TableStore.for_run(spark)
+    store = store or TableStore.for_run(spark)
     R.ingest_request(store, T.datapoints(spark, folder), request)
     return store.read(request.destination, schemas.METRICS)
 
 
-def ingest_restart_after_stop(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+def ingest_restart_after_stop(
+    spark: SparkSession, folder: str, request_id: int | None = None, store: TableStore | None = None
+) -> DataFrame:
     """Collect one request day by day with recorded progress (resumable)."""
     reqs = T.run_requests(spark, folder)
     request = R.first_valid_request(reqs if request_id is None else reqs.where(F.col("request_id") == request_id))
     if request is None:
         return _empty_metrics(spark)
-    store = TableStore.for_run(spark)
+    store = store or TableStore.for_run(spark)
     R.ingest_resumable(store, T.datapoints(spark, folder), request)
     return store.read(request.destination, schemas.METRICS)
 
@@ -163,20 +168,32 @@ def capacity_cost_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     return R.stored_destinations(store, destinations)
 
 
-def capacity_cost_run(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    """The whole job for one request (default: the first valid one), starting
-    the destination from the metrics table; returns the mode recommendation."""
+def run_capacity_cost(
+    spark: SparkSession, folder: str, request_id: int | None = None, store: TableStore | None = None
+) -> R.RunResult | None:
+    """The whole job for one request (default: the first valid one), starting a
+    new destination from the metrics table. The result says where each table is
+    stored and what it is called in the catalog; an invalid request has none."""
     reqs = T.run_requests(spark, folder)
     if request_id is None:
         first = R.first_valid_request(reqs)
         if first is None:
-            return recommend.mode_recommendation(spark.createDataFrame([], schemas.COST_COMPARISON))
+            return None
         request_id = first.request_id
-    store = TableStore.for_run(spark)
-    result = R.capacity_cost_run(store, T.datapoints(spark, folder), reqs, request_id, T.table_path(folder, "metrics"))
-    if result is None:
-        return recommend.mode_recommendation(spark.createDataFrame([], schemas.COST_COMPARISON))
-    return result.recommendation
+    return R.capacity_cost_run(
+        store or TableStore.for_run(spark), T.datapoints(spark, folder), reqs, request_id, T.table_path(folder, "metrics")
+    )
+
+
+def capacity_cost_run(spark: SparkSession, folder: str, request_id: int | None = None, store: TableStore | None = None) -> DataFrame:
+    """The mode recommendation of `run_capacity_cost`; no rows for an invalid request."""
+    result = run_capacity_cost(spark, folder, request_id, store)
+    return result.recommendation if result else spark.createDataFrame([], schemas.MODE_RECOMMENDATION)
+
+
+def nightly_cost_history(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The recommendations of every night, each from what had arrived by then."""
+    return nightly.run_nights(store or TableStore.for_run(spark), T.datapoints(spark, folder))
 
 
 # ---------------------------------------------------------------- metrics checks
@@ -450,6 +467,25 @@ def consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return profile.consumption_forecast(_metrics(spark, folder))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.forecast_backtest(_metrics(spark, folder))
+
+
+# ---------------------------------------------------------------- timetables
+
+
+def scheduled_capacity_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return schedule.scheduled_capacity_cost(_metrics(spark, folder))
+
+
+def mode_switch_plan(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The cheapest mode timetable per base table; the timetables themselves are stored as `mode_timetable`."""
+    store = store or TableStore.for_run(spark)
+    plan = schedule.mode_switch_plan(_costs(spark, folder))
+    store.overwrite("mode_timetable", plan)
+    return store.read("mode_timetable", plan.schema).drop("firstmode", "timetable")
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Each job streams one input table through its streaming query until the

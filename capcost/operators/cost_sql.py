@@ -85,6 +85,33 @@ WITH RECURSIVE {COST_CTES}
 SELECT {COLUMNS} FROM cost_comparison
 """
 
+SCHEDULED_CAPACITY_COST_SQL = f"""
+WITH RECURSIVE {COST_CTES},
+used AS (
+    SELECT name, metric_name, {hour('"timestamp"')} AS h, unit, {utc_day('"timestamp"')} AS day
+    FROM metrics WHERE metric_name IN {CONSUMED} AND unit IS NOT NULL
+),
+slots AS (
+    SELECT name, metric_name, isodow(h) AS dow, extract(hour FROM h) AS hod,
+           greatest(5, sum(unit) / count(DISTINCT day) / 3600 / 70 * 100) AS scheduled
+    FROM used GROUP BY ALL
+),
+hours AS (
+    SELECT u.name, u.metric_name, u.h, sum(u.unit) AS units, any_value(s.scheduled) AS scheduled, any_value(e.estunit) AS estunit,
+           sum(greatest(u.unit - 60 * s.scheduled, 0)) AS s_short, sum(greatest(u.unit - 60 * e.estunit, 0)) AS a_short
+    FROM used u
+    JOIN slots s ON s.name = u.name AND s.metric_name = u.metric_name AND s.dow = isodow(u.h) AND s.hod = extract(hour FROM u.h)
+    JOIN hourly_est e ON e.name = u.name AND e."timestamp" = u.h AND e.metric_name = {TO_PROVISIONED.format(m='u.metric_name')}
+    GROUP BY u.name, u.metric_name, u.h
+)
+SELECT name, metric_name, count(*) AS hours,
+       sum(scheduled * {PROV_RATE.format(m=TO_PROVISIONED.format(m='metric_name'))}) AS scheduledcost,
+       sum(estunit * {PROV_RATE.format(m=TO_PROVISIONED.format(m='metric_name'))}) AS autoscalingcost,
+       sum(units / 1000000 * {OD_RATE.format(m='metric_name')}) AS ondemandcost,
+       sum(s_short) AS scheduledshort, sum(a_short) AS autoscalingshort
+FROM hours GROUP BY name, metric_name
+"""
+
 COST_BY_DIRECTION_SQL = f"""
 WITH RECURSIVE {COST_CTES}
 SELECT metric_name, mode, sum(ondemandcost) AS ondemandcost, sum(provisionedcost) AS provisionedcost,

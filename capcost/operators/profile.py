@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from capcost import config as C
 from capcost.functions import columns as X
-from capcost.operators import cost, estimate
+from capcost.operators import estimate
 
 SERIES = ["name", "metric_name"]
 
@@ -162,29 +162,75 @@ def consumption_anomalies(
     return flagged.select("name", "metric_name", "timestamp", "unit", "unitps", "baseline", "spread", "zscore")
 
 
+HOUR, WEEK = 3_600_000_000, 7 * 24 * 3_600_000_000
+
+
+def _seasonal_forecast(hourly: DataFrame, end: int, hours: int) -> DataFrame:
+    """Hourly sums of each series for the `hours` hours from `end`, all in epoch microseconds.
+
+    `hourly` has one row (series, t, unit) per hour with rows before `end`. The
+    forecast for an hour is the mean over the same hour of the week since the
+    series began, hours without rows counting as zero; where the series is too
+    short to have that hour, it is the mean over all its hours.
+    """
+    slots = hourly.groupBy(*SERIES, F.pmod("t", F.lit(WEEK)).alias("slot")).agg(F.sum("unit").alias("slot_units"))
+    series = hourly.groupBy(*SERIES).agg(F.min("t").alias("first"), F.sum("unit").alias("units"))
+    future = series.withColumn("at", F.explode(F.sequence(F.lit(end), F.lit(end + (hours - 1) * HOUR), F.lit(HOUR))))
+    joined = future.withColumn("slot", F.pmod("at", F.lit(WEEK))).join(slots, [*SERIES, "slot"], "left")
+    # How often this hour of the week lies between the series' first hour and the end of the data.
+    times = F.floor((F.col("at") - F.col("first")) / F.lit(WEEK)) - F.ceil((F.col("at") - F.lit(end - HOUR)) / F.lit(WEEK)) + 1
+    mean = F.col("units") / ((F.lit(end) - F.col("first")) / F.lit(HOUR))
+    return joined.select(*SERIES, "at", F.when(times > 0, F.coalesce("slot_units", F.lit(0.0)) / times).otherwise(mean).alias("forecast_unit"))
+
+
+def _hourly_units(metrics: DataFrame) -> tuple[DataFrame, int]:
+    """Consumed units per series and hour (t, epoch microseconds), and the end of the last hour."""
+    hourly = _consumed(metrics).groupBy(*SERIES, F.unix_micros(X.hour_start("timestamp")).alias("t")).agg(F.sum("unit").alias("unit"))
+    last = _consumed(metrics).agg(F.max(F.unix_micros(X.hour_start("timestamp")))).first()[0]
+    return hourly, (last or 0) + HOUR
+
+
 def consumption_forecast(metrics: DataFrame, horizon_days: int = 7, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
     """Forecast of each series' hourly consumption, priced in both capacity modes.
 
     All series are forecast for the same hours, the `horizon_days` days after
-    the last hour of the data. The forecast for an hour is the mean over the
-    same hour of the week since the series began, hours without rows counting
-    as zero; where the series is too short to have that hour, it is the mean
-    over all its hours. Provisioned capacity is what serves the forecast at the
-    target utilisation, at least the minimum.
+    the last hour of the data, from their means per hour of the week.
+    Provisioned capacity is what serves the forecast at the target utilisation,
+    at least the minimum.
     """
-    hour, week = 3_600_000_000, 7 * 24 * 3_600_000_000
-    hourly = cost.hourly_ondemand_cost(metrics, cfg).where(F.col("unit").isNotNull()).select(*SERIES, F.unix_micros("timestamp").alias("t"), "unit")
-    end = hourly.agg(F.max("t")).first()[0] or 0
-    slots = hourly.groupBy(*SERIES, F.pmod("t", F.lit(week)).alias("slot")).agg(F.sum("unit").alias("slot_units"))
-    series = hourly.groupBy(*SERIES).agg(F.min("t").alias("first"), F.sum("unit").alias("units"))
-    future = series.withColumn("at", F.explode(F.sequence(F.lit(end + hour), F.lit(end + horizon_days * 24 * hour), F.lit(hour))))
-    joined = future.withColumn("slot", F.pmod("at", F.lit(week))).join(slots, [*SERIES, "slot"], "left")
-    # How often this hour of the week lies between the series' first hour and the end of the data.
-    times = F.floor((F.col("at") - F.col("first")) / F.lit(week)) - F.ceil((F.col("at") - F.lit(end)) / F.lit(week)) + 1
-    unit = F.when(times > 0, F.coalesce("slot_units", F.lit(0.0)) / times).otherwise(F.col("units") / ((F.lit(end + hour) - F.col("first")) / F.lit(hour)))
+    hourly, end = _hourly_units(metrics)
     capacity = F.greatest(F.lit(cfg.minimum_units), F.col("forecast_unit") / F.lit(3600.0) * F.lit(100.0 / cfg.utilisation))
-    return joined.select(*SERIES, F.timestamp_micros("at").alias("timestamp"), unit.alias("forecast_unit")).select(
-        "*",
+    return _seasonal_forecast(hourly, end, horizon_days * 24).select(
+        *SERIES,
+        F.timestamp_micros("at").alias("timestamp"),
+        "forecast_unit",
         X.ondemand_cost("forecast_unit", "metric_name", cfg).alias("ondemand_cost"),
         (capacity * X.provisioned_rate("metric_name", cfg)).alias("provisioned_cost"),
     )
+
+
+def forecast_backtest(metrics: DataFrame) -> DataFrame:
+    """The forecast of the last seven days, made without them, beside what was
+    consumed and what the same hour a week earlier would have predicted.
+
+    One row per hour of those days and series that had begun before them.
+    """
+    hourly, end = _hourly_units(metrics)
+    cut = end - WEEK
+    forecast = _seasonal_forecast(hourly.where(F.col("t") < F.lit(cut)), cut, 7 * 24)
+    # Each hour's sum counts as the actual one of its own hour and as the baseline of the hour a week later.
+    known = hourly.where(F.col("t") >= F.lit(cut - WEEK)).select(
+        *SERIES,
+        F.when(F.col("t") < F.lit(cut), F.col("t") + F.lit(WEEK)).otherwise(F.col("t")).alias("at"),
+        F.when(F.col("t") >= F.lit(cut), F.col("unit")).alias("actual"),
+        F.when(F.col("t") < F.lit(cut), F.col("unit")).alias("baseline"),
+    )
+    known = known.groupBy(*SERIES, "at").agg(F.sum("actual").alias("actual"), F.sum("baseline").alias("baseline"))
+    zero = F.lit(0.0)
+    return forecast.join(known, [*SERIES, "at"], "left").select(
+        *SERIES,
+        F.timestamp_micros("at").alias("timestamp"),
+        F.coalesce("actual", zero).alias("actual"),
+        F.coalesce("baseline", zero).alias("baseline"),
+        F.greatest("forecast_unit", zero).alias("forecast"),
+    )

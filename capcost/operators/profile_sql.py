@@ -61,6 +61,21 @@ FROM numbered GROUP BY name, metric_name, session
 
 ACTIVITY_SESSIONS_SQL = activity_sessions_sql()
 
+# Every hour of the last seven days per series that began before them; the forecast itself is left out.
+BACKTEST_HOURS_SQL = f"""
+WITH hourly AS (
+    SELECT name, metric_name, date_trunc('hour', "timestamp") AS h, sum(unit) AS units
+    FROM metrics WHERE metric_name IN {CONSUMED} AND unit IS NOT NULL GROUP BY ALL
+),
+cut AS (SELECT max(h) - INTERVAL 167 HOUR AS cut FROM hourly),
+hours AS (SELECT unnest(generate_series(cut, cut + INTERVAL 167 HOUR, INTERVAL 1 HOUR)) AS h FROM cut),
+series AS (SELECT DISTINCT name, metric_name FROM hourly, cut WHERE h < cut)
+SELECT s.name, s.metric_name, hours.h AS "timestamp", coalesce(a.units, 0) AS actual, coalesce(b.units, 0) AS baseline
+FROM series s CROSS JOIN hours
+LEFT JOIN hourly a ON a.name = s.name AND a.metric_name = s.metric_name AND a.h = hours.h
+LEFT JOIN hourly b ON b.name = s.name AND b.metric_name = s.metric_name AND b.h = hours.h - INTERVAL 168 HOUR
+"""
+
 CONSUMPTION_PERCENTILES_SQL = f"""
 WITH u AS (
     SELECT name, metric_name, {UNITPS} AS unitps FROM metrics
