@@ -56,6 +56,16 @@ def test_anomalies_are_spikes_over_recent_history(spark, sf001):
     assert ((got["zscore"] > 4) | got["zscore"].isna()).all()
 
 
+def test_anomalies_find_a_planted_spike_and_nothing_else(spark):
+    """A made-up series alternates between two rates, with one spike among them."""
+    minutes = pd.date_range("2026-03-02", periods=200, freq="min")
+    units = [600.0 + 60 * (i % 2) for i in range(200)]
+    units[120] = 30_000.0
+    table = pd.DataFrame({"timestamp": minutes, "unit": units}).assign(name="t", metric_name="ConsumedReadCapacityUnits", statistic="Sum")
+    got = spark_pdf(profile.consumption_anomalies(spark.createDataFrame(table)))
+    assert list(got["timestamp"]) == [minutes[120]] and got["unitps"][0] == 500
+
+
 def test_forecast_covers_the_week_after_the_data_for_every_series(spark, sf001):
     got = spark_pdf(jobs.consumption_forecast(spark, sf001))
     hourly = spark_pdf(jobs.hourly_ondemand_cost(spark, sf001))
