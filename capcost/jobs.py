@@ -490,7 +490,8 @@ def mode_switch_plan(spark: SparkSession, folder: str, store: TableStore | None
 #
 # Each job streams one input table through its streaming query until the
 # table is fully read (available-now trigger) and returns the query's output
-# table as it then stands.
+# table as it then stands. Given the same store and checkpoint folder again, it
+# goes on with what has arrived since.
 
 
 def _stream_source(folder: str, table: str) -> str:
@@ -498,39 +499,39 @@ def _stream_source(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
-def streaming_minute_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore.for_run(spark)
+def streaming_minute_rollup(spark: SparkSession, folder: str, store: TableStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark)
     q = Q.start_rollup(spark, _stream_source(folder, "datapoints"), store, "minute_rollup",
-                       Q.new_checkpoint(spark, "minute_rollup"), C.CONSUMED_METRICS, C.CONSUMED_PERIOD_SECONDS)
+                       checkpoint or Q.new_checkpoint(spark, "minute_rollup"), C.CONSUMED_METRICS, C.CONSUMED_PERIOD_SECONDS)
     q.awaitTermination()
     return Q.read_rollup(store, "minute_rollup", C.SUM)
 
 
-def streaming_hourly_provisioned(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore.for_run(spark)
+def streaming_hourly_provisioned(spark: SparkSession, folder: str, store: TableStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark)
     q = Q.start_rollup(spark, _stream_source(folder, "datapoints"), store, "provisioned_hour",
-                       Q.new_checkpoint(spark, "provisioned_hour"), C.PROVISIONED_METRICS, C.PROVISIONED_PERIOD_SECONDS)
+                       checkpoint or Q.new_checkpoint(spark, "provisioned_hour"), C.PROVISIONED_METRICS, C.PROVISIONED_PERIOD_SECONDS)
     q.awaitTermination()
     return Q.read_rollup(store, "provisioned_hour", C.AVERAGE)
 
 
-def streaming_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore.for_run(spark)
-    q = Q.start_hourly_cost(spark, _stream_source(folder, "metrics"), store, "hourly_cost", Q.new_checkpoint(spark, "hourly_cost"))
+def streaming_hourly_cost(spark: SparkSession, folder: str, store: TableStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark)
+    q = Q.start_hourly_cost(spark, _stream_source(folder, "metrics"), store, "hourly_cost", checkpoint or Q.new_checkpoint(spark, "hourly_cost"))
     q.awaitTermination()
     return Q.read_hourly_cost(store, "hourly_cost")
 
 
-def streaming_dedup_datapoints(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore.for_run(spark)
-    q = Q.start_dedup(spark, _stream_source(folder, "datapoints"), store, "datapoints_once", Q.new_checkpoint(spark, "datapoints_once"))
+def streaming_dedup_datapoints(spark: SparkSession, folder: str, store: TableStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark)
+    q = Q.start_dedup(spark, _stream_source(folder, "datapoints"), store, "datapoints_once", checkpoint or Q.new_checkpoint(spark, "datapoints_once"))
     q.awaitTermination()
     return Q.read_dedup(store, "datapoints_once")
 
 
-def streaming_capacity_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore.for_run(spark)
+def streaming_capacity_estimate(spark: SparkSession, folder: str, store: TableStore | None = None, checkpoint: str | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark)
     q = Q.start_capacity_estimate(spark, _stream_source(folder, "metrics"), store, "estimate_updates",
-                                  Q.new_checkpoint(spark, "estimate_updates"))
+                                  checkpoint or Q.new_checkpoint(spark, "estimate_updates"))
     q.awaitTermination()
     return Q.read_capacity_estimate(store, "estimate_updates")

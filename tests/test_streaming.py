@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from capcost import jobs
 from capcost.operators import estimate, ingest
 from capcost.sources import tables
 from capcost.sources.store import TableStore
@@ -113,3 +115,11 @@ def test_compacted_history_stays_small_and_replays_exactly():
     # A row behind the cut can no longer be placed; it is dropped and counted.
     _, _, late = Q.replay_series(history, rows.iloc[:1], C.DEFAULT)
     assert late == 1
+
+
+@pytest.mark.parametrize("job", [jobs.streaming_dedup_datapoints, jobs.streaming_hourly_cost, jobs.streaming_hourly_provisioned])
+def test_jobs_go_on_from_their_store_and_checkpoint(spark, tiny, tmp_path, job):
+    store = TableStore.for_run(spark)
+    first = spark_pdf(job(spark, tiny, store, str(tmp_path)))
+    assert len(first) > 0
+    assert_same_rows(spark_pdf(job(spark, tiny, store, str(tmp_path))), first)
