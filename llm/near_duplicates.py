@@ -165,17 +165,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, width
     their names.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sketches = stored(texts.mapInArrow(partial(_sketch, width=width, similarity=similarity), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"))
+    sketched = texts.mapInArrow(partial(_sketch, width=width, similarity=similarity), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
+    # Texts without words equal no other; numbered by document, they also spread over tasks.
+    sketches = stored(sketched.withColumn("set_a", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("set_a"))))
     same = ["set_a", "set_b", "n_shingles"]
     distinct = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
 
     entries = distinct.select("first_id", F.explode("keys").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("first_id").alias("head"), F.max("first_id").alias("tail")).where("head < tail")
-    groups = connected_components(entries.join(lists.drop("tail"), "key").where("first_id <> head").select("first_id", "head"))
+    lists = stored(entries.groupBy("key").agg(F.min("first_id").alias("head"), F.max("first_id").alias("tail")).where("head < tail").drop("tail"))
+    groups = connected_components(entries.join(lists, "key").where("first_id <> head").select("first_id", "head"))
 
     low, high = BLOCK_ROWS
     sizes = groups.groupBy("component").count().select("component", F.ceil(F.col("count") / F.least(F.lit(high), F.greatest(F.lit(low), F.ceil(F.col("count") / 16)))).cast("int").alias("blocks"))
-    members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    members = groups.join(stored(sizes), "component").select(F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
     pairs = (
         texts.join(members, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -188,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, width
     links = pairs.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
     components = connected_components(links)
 
-    heads = distinct.select(*same, "first_id").join(components, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("head"))
+    heads = stored(distinct.select(*same, "first_id").join(components, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("head")))
     return (
         sketches.drop("keys")
         .join(heads, same, "left")

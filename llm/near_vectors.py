@@ -152,7 +152,7 @@ def near_vector_groups(vectors: DataFrame, similarity: float = SIMILARITY) -> Da
     codes = stored(distinct.withColumn("c", coded("embedding")).select("first_id", "copies", "embedding", F.size("embedding").alias("size"), "c.*"))
     entries = codes.select("first_id", "size", F.posexplode("keys").alias("number", "key"))
     bucket = ["size", "number", "key"]
-    blocks = entries.groupBy(*bucket).count().where("count > 1").select(*bucket, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = stored(entries.groupBy(*bucket).count().where("count > 1").select(*bucket, F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")))
     places = (
         entries.join(blocks, bucket)
         .withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks").cast("int"))

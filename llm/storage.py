@@ -20,6 +20,11 @@ def stored(df: DataFrame) -> DataFrame:
 
     Later steps start from the stored files, so a lost executor repeats only
     the tasks after them and nothing upstream runs twice.
+
+    Store a table with one row per key before it joins the rows it was
+    aggregated from. A join fresh from the aggregation keeps its partitioning,
+    and all rows of a frequent key go to one task; stored rows have none, so
+    adaptive execution splits such a key over many tasks.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/text-{uuid.uuid4().hex}"
