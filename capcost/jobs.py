@@ -87,13 +87,10 @@ def rollup_range(
 
 
 def _checked_with_quarantine(spark: SparkSession, checked: DataFrame, table: str, passed: str) -> DataFrame:
-    """Store the checked rows once, then the failing ones as `<table>_quarantine`
-    (read from the stored copy, not recomputed); return the stored rows."""
+    """Store the checked rows, the failing ones also as `<table>_quarantine`; return the stored rows."""
     store = TableStore.for_run(spark)
-    store.overwrite(table, checked)
-    stored = store.read(table, checked.schema)
-    store.overwrite(f"{table}_quarantine", stored.where(~F.col(passed)))
-    return stored
+    store.overwrite_checked(table, f"{table}_quarantine", checked, passed)
+    return store.read(table, checked.schema)
 
 
 def run_request_validation(spark: SparkSession, folder: str) -> DataFrame:
