@@ -98,36 +98,32 @@ MIN_CHUNK_ROWS = 2_000
 MAX_SPLIT_SERIES = 100_000
 
 
-def _split_threshold(rows: DataFrame, cfg: C.CostConfig) -> int | None:
-    """Rows above which a series is split, or None when no series is that long.
-
-    A count settles it when all rows together are too few; otherwise one
-    aggregate returns the longest series and the total. The threshold is at
-    least total / MAX_SPLIT_SERIES, so at most that many series are split."""
+def _split_series(rows: DataFrame, cfg: C.CostConfig) -> DataFrame | None:
+    """Series too long for one chunk and the length of their chunks in
+    microseconds, `width`; None when no series is that long.
+
+    A count settles it when all rows together are too few. Otherwise each
+    series is measured in one aggregate, checkpointed, that everything else
+    here reads. A series is split above `replay_split_rows`, or total /
+    MAX_SPLIT_SERIES where that is more, so at most that many series are.
+    The width is the span that holds about `replay_chunk_rows` rows at the
+    series' average rate, at least a second and at most `replay_chunk_seconds`."""
     if rows.count() <= cfg.replay_split_rows:
         return None
-    counts = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"))
-    stats = counts.agg(F.max("rows").alias("longest"), F.sum("rows").alias("total")).first()
-    if stats is None or stats["longest"] is None:
-        return None
-    threshold = max(cfg.replay_split_rows, math.ceil(stats["total"] / MAX_SPLIT_SERIES))
-    return threshold if stats["longest"] > threshold else None
-
-
-def _split_series(rows: DataFrame, threshold: int, cfg: C.CostConfig) -> DataFrame:
-    """Series with more than `threshold` rows (at most MAX_SPLIT_SERIES of
-    them) and the length of their chunks in microseconds, `width`: the span
-    that holds about `replay_chunk_rows` rows at the series' average rate,
-    at least a second and at most `replay_chunk_seconds`."""
-    counts = rows.groupBy(*SERIES).agg(
+    S.ensure_checkpoint_dir(rows.sparkSession)
+    sizes = rows.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(F.unix_micros("timestamp")).alias("_first"),
         F.max(F.unix_micros("timestamp")).alias("_last"),
-    )
+    ).checkpoint()
+    stats = sizes.agg(F.max("rows").alias("longest"), F.sum("rows").alias("total")).first()
+    threshold = max(cfg.replay_split_rows, math.ceil((stats["total"] or 0) / MAX_SPLIT_SERIES))
+    if (stats["longest"] or 0) <= threshold:
+        return None
     span = F.col("_last") - F.col("_first") + F.lit(1)
     width = F.floor(span.cast("double") * F.lit(float(cfg.replay_chunk_rows)) / F.col("rows").cast("double")).cast("long")
     bounded = F.least(F.greatest(width, F.lit(1_000_000)), F.lit(cfg.replay_chunk_seconds * 1_000_000))
-    return counts.where(F.col("rows") > threshold).select(*SERIES, bounded.alias("width"))
+    return sizes.where(F.col("rows") > threshold).select(*SERIES, bounded.alias("width"))
 
 
 def _chunk_of(ts: str, width: F.Column) -> F.Column:
@@ -173,10 +169,10 @@ def _stage(metrics: DataFrame, cfg: C.CostConfig) -> tuple[DataFrame, bool]:
     tables and joins, worth its cost."""
     S.ensure_importable(metrics.sparkSession)
     rows = normalised_units(metrics, cfg)
-    threshold = _split_threshold(rows, cfg)
-    if threshold is None:
+    split = _split_series(rows, cfg)
+    if split is None:
         return _whole_series_rows(rows, cfg), False
-    return _chunked_rows(rows, _split_series(rows, threshold, cfg), cfg), True
+    return _chunked_rows(rows, split, cfg), True
 
 
 def replay_rows(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
@@ -267,12 +263,12 @@ def trailing_frame_rows(metrics: DataFrame, width: int, cfg: C.CostConfig = C.DE
     chunk also holds the rows its first `width` rows look back to."""
     S.ensure_importable(metrics.sparkSession)
     rows = normalised_units(metrics, cfg)
-    threshold = _split_threshold(rows, cfg)
-    if threshold is None:
+    split = _split_series(rows, cfg)
+    if split is None:
         spread = rows.repartition(replay_partitions(rows.sparkSession), *SERIES)
         return spread.select("*", F.lit(0).cast("long").alias("chunk"), (F.row_number().over(series_window()) - 1).cast("long").alias("i"),
                              F.lit(False).alias("context")), [*SERIES, "chunk"]
-    local, chunks = _chunk_plan(rows, _split_series(rows, threshold, cfg), cfg)
+    local, chunks = _chunk_plan(rows, split, cfg)
     # A row is needed by every later chunk starting at most `width` rows after
     # it; every chunk has a row, so only the next `width` chunks can need it.
     wc = Window.partitionBy(*SERIES).orderBy("chunk")
