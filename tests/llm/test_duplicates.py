@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from text_rows import document_rows, documents, importable, no_documents
+from text_rows import document_rows, documents, importable, no_documents, prose
 
 from llm.components import connected_components
 from llm.near_duplicates import near_duplicate_groups
@@ -66,6 +66,22 @@ def test_repeated_passages_are_found_and_cut_once(documents, document_rows):
     assert all(left[i].text == texts[i] for i in (0, 30, 50, 51, 55, 56))
 
 
+def test_exact_repeats_are_found_behind_similar_passages(spark):
+    """Made-up passages, each in five variants with two words changed before two exact copies."""
+    rows, copies = [], {}
+    for k in range(30):
+        passage = prose(1000 + k, 50)
+        for v in range(7):
+            own = list(passage)
+            if v < 5:
+                own[8 * v + 4] = own[8 * v + 9] = f"variant{v}"
+            rows.append((10 * k + v, " ".join(prose(5000 + 10 * k + v, 30) + own + prose(9000 + 10 * k + v, 30))))
+        copies[10 * k + 6] = " ".join(passage)
+    texts = dict(rows)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if copies.get(r.doc_id, "-") in texts[r.doc_id][r.start : r.end]} == set(copies)
+
+
 def test_repeated_passages_of_no_documents(no_documents):
     assert repeated_passages(no_documents).count() == 0
     assert without_repeated_passages(no_documents).columns == no_documents.columns
