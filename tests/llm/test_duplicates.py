@@ -9,7 +9,7 @@ from text_rows import document_rows, documents, importable, no_documents, prose
 from llm.components import connected_components
 from llm.near_duplicates import near_duplicate_groups
 from llm.near_vectors import _plan, near_vector_groups
-from llm.repeated_passages import repeated_passages, without_repeated_passages
+from llm.repeated_passages import compact_windows, repeated_passages, without_repeated_passages
 
 __all__ = ["document_rows", "documents", "importable", "no_documents"]
 
@@ -82,6 +82,18 @@ def test_exact_repeats_are_found_behind_similar_passages(spark):
     assert {r.doc_id for r in found if copies.get(r.doc_id, "-") in texts[r.doc_id][r.start : r.end]} == set(copies)
 
 
+def test_similar_passages_share_a_signature():
+    """50 words with one changed in the middle: 41 of 51 shingles in common."""
+    rng, found = np.random.default_rng(3), 0
+    for _ in range(1000):
+        words = rng.integers(0, 2**63, 50).astype(np.uint64)
+        changed = words.copy()
+        changed[25] += np.uint64(1)
+        a, b = ([int(s[0]) for s, _, _ in compact_windows(w, np.zeros(50, np.int64))] for w in (words, changed))
+        found += any(x == y for x, y in zip(a, b, strict=True))
+    assert found >= 990
+
+
 def test_repeated_passages_of_no_documents(no_documents):
     assert repeated_passages(no_documents).count() == 0
     assert without_repeated_passages(no_documents).columns == no_documents.columns
