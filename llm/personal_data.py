@@ -38,6 +38,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+#: Characters of an account number, without spaces, by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _IDENTITY = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _CONTEXT = {kind: re.compile(words, re.IGNORECASE) for kind, words in CONTEXT_WORDS.items()}
 _DIGIT = re.compile("[0-9]")
@@ -64,6 +75,21 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without a currency, bank code or other account that follows."""
+    m = _IBAN.search(text)
+    while m:
+        start, end = m.span()
+        if length := _IBAN_LENGTHS.get(m[0][:2]):
+            solid = [i for i, c in enumerate(m[0], start) if c != " "]
+            # A number that ends inside a word is none of that length.
+            if len(solid) > length and solid[length] > solid[length - 1] + 1 and mod_97(text[start : solid[length - 1] + 1]):
+                end = solid[length - 1] + 1
+        if found := mod_97(text[start:end]):
+            yield start, end
+        m = _IBAN.search(text, end if found else start + 1)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost, not overlapping. It starts from each @, so long runs of letters are read once."""
     done, at = 0, text.find("@")
@@ -94,9 +120,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, float]]:
     for m in _PHONE.finditer(text) if "+" in text else ():
         if 9 <= len(_DIGIT.findall(m[0])) <= 15:
             yield "phone", *m.span(), 0.6
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0]):
-            yield "iban", *m.span(), 0.8
+    for start, end in _accounts(text):
+        yield "iban", start, end, 0.8
     for m in _IDENTITY.finditer(text):
         yield "identity", *m.span(), 0.3
 

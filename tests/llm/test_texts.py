@@ -106,6 +106,16 @@ def test_formatted_conversations(spark):
 # ------------------------------------------------------------------ personal data
 
 
+def test_accounts_end_where_their_country_says():
+    """Published sample accounts, followed by a currency, bank codes and another account."""
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "DE89370400440532013000", "NO93 8601 1117 947"]
+    for account in accounts:
+        for after in ("", " EUR", " BIC", " KREDBEBB", " 2024", *(f" {a}" for a in accounts)):
+            text = f"Pay to {account}{after}"
+            found = [text[s.start : s.end] for s in personal_data.spans(text) if s.kind == "iban"]
+            assert found == [account, *([after[1:]] if after[1:] in accounts else [])], text
+
+
 def test_spans_and_redaction(spark):
     # Made-up addresses and numbers; the card and account numbers are published test values.
     text = "mail a.b@c.example or +1 (555) 123-4567; card 4111 1111 1111 1111, not 4111 1111 1111 1112; host 10.0.0.256 10.0.0.25; IBAN DE89 3704 0044 0532 0130 00"
