@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 #: two documents keep at least one class alike but for about one pair in 20,000,
 #: at 0.85 but for one in 3 million; sets below 160 shingles nearly always do.
 CLASSES, PER_CLASS = 32, 6
+#: Sets below this size also get single hashes as keys, by which no similar one is missed.
+SMALL_SET = 40
 #: Rows of a group that are compared with each other in one task: a sixteenth of the group within these bounds.
 BLOCK_ROWS = (128, 4096)
 #: Standard errors that an estimate may lie below the similarity asked for.
@@ -57,6 +59,10 @@ def retained(values: np.ndarray, similarity: float) -> np.ndarray:
 
     The number of classes follows the set's size. A set near a step also gets
     the classes of the sizes that a similar set may have.
+
+    Small sets, and those that a small one may be similar to, also get their
+    smallest hashes: one more than a similar set may lack. Two similar sets
+    always have one of these in common.
     """
     out = []
     for classes in {_classes(len(values) * f) for f in (similarity, 1, 1 / similarity)}:
@@ -67,6 +73,9 @@ def retained(values: np.ndarray, similarity: float) -> np.ndarray:
         total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(values[order]), dtype=np.uint64)])
         filled = last > first[:-1]
         out.append(mixed(total[last] - total[first[:-1]] + np.arange(classes, dtype=np.uint64) * np.uint64(977) + np.uint64(classes))[filled])
+    if len(values) * similarity < SMALL_SET:
+        lacking = len(values) * (100 - round(100 * similarity)) // 100
+        out.append(mixed(values[: lacking + 1] ^ np.uint64(977)))
     return np.concatenate(out)
 
 

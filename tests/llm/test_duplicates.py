@@ -7,7 +7,7 @@ import pytest
 from text_rows import document_rows, documents, importable, no_documents, prose
 
 from llm.components import connected_components
-from llm.near_duplicates import near_duplicate_groups
+from llm.near_duplicates import near_duplicate_groups, retained
 from llm.near_vectors import _plan, near_vector_groups
 from llm.repeated_passages import compact_windows, repeated_passages, without_repeated_passages
 
@@ -49,6 +49,20 @@ def test_near_duplicates_equal_all_pairs(documents, document_rows):
     assert want[32] == want[31] == 30 and want[54] == 53
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_short_texts_always_share_a_key(percent):
+    """Sets of 1 to 60 shingles, and the same without the last ones or with others in their place."""
+    rng = np.random.default_rng(percent)
+    for size in range(1, 61):
+        for _ in range(40):
+            values = rng.integers(0, 2**63, 2 * size).astype(np.uint64) * np.uint64(2) + rng.integers(0, 2, 2 * size).astype(np.uint64)
+            for less in range(size):
+                for more in {0, less}:
+                    if 100 * (size - less) >= percent * (size + more):
+                        a, b = np.sort(values[:size]), np.sort(values[less : size + more])
+                        assert np.isin(retained(a, percent / 100), retained(b, percent / 100)).any()
+
+
 def test_near_duplicates_of_no_documents(no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
