@@ -32,7 +32,7 @@ from llm.storage import table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters encoded at once.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 21
 
 _NONE = np.int64(np.iinfo(np.int64).max)
 _MERGED = -1
@@ -72,11 +72,24 @@ class PieceModel:
             if piece[:k] in symbols and piece[k:] in symbols
         )
         self.pairs, self.ranks, self.made = np.array(pairs, np.int64).reshape(-1, 3).T.copy()
+        # What each piece adds to a decoded text, then what it adds as the first piece.
+        self.silent = np.array([of.is_control(i) for i in range(size)])
+        texts = [self._text(i) for i in range(size)]
+        self.texts = pa.array([*texts, *(t[of.id_to_piece(i).startswith("▁") :] for i, t in enumerate(texts))], pa.large_binary())
         self.together = np.zeros(_NEIGHBOURS, bool)
         for piece in pieces:
             points = np.array([ord(c) for c in piece], np.uint32)
             self.together[self._place(points[:-1], points[1:])] = True
 
+    def _text(self, i: int) -> bytes:
+        """What a piece stands for in a decoded text."""
+        if self.processor.is_control(i):
+            return b""
+        if self.processor.is_unknown(i):
+            return " \u2047 ".encode()
+        piece = self.processor.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.processor.is_byte(i) else piece.replace("\u2581", " ").encode()
+
     @staticmethod
     def _place(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a * np.uint32(40_503) + b) & np.uint32(_NEIGHBOURS - 1)
@@ -258,13 +271,31 @@ def encode_pieces(docs: DataFrame, model: Broadcast, id_col: str = "doc_id", tex
     return docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col).cast("string")).alias("ids"))
 
 
+def decoded_texts(ids: pa.ListArray, model: PieceModel) -> pa.Array:
+    """The text of each row of piece ids: the texts of all pieces end to end, without the space put in front of the first."""
+    bounds = ids.offsets.to_numpy()
+    values = ids.values.to_numpy()[bounds[0] : bounds[-1]].copy()
+    bounds = bounds - bounds[0]
+    shown = np.flatnonzero(~model.silent[values])
+    first = np.append(shown, len(values))[np.searchsorted(shown, bounds[:-1])]
+    values[first[first < bounds[1:]]] += model.size
+    # Their bytes lie end to end in the column taken, so a row's text is one slice of it.
+    taken = model.texts.take(pa.array(values))
+    ends = np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
+    data = taken.buffers()[2] or pa.py_buffer(b"")
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[bounds].tobytes()), data])
+
+
 def decoded_pieces(ids: Column, model: Broadcast) -> Column:
-    """The text of piece ids; of none for a null."""
+    """The text of piece ids; of none for a null. Bytes that are no character become U+FFFD, each one its own."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        one = piece_model(model.value).processor.decode
-        return pa.array([one(row.as_py() or []) for row in ids], pa.string())
+        known = piece_model(model.value)
+        try:
+            return decoded_texts(ids, known).cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # some ids stop inside a character
+            return pa.array([known.processor.decode(row or []) for row in ids.to_pylist()], pa.string())
 
     return decode(ids)
 

@@ -171,6 +171,17 @@ def test_pieces_equal_those_of_merging_pair_by_pair(library, model, alphabet):
     assert pieces.encoded_texts(texts[:60], model, size=23).to_pylist() == expected[:60]
 
 
+def test_any_pieces_decode_as_in_the_library(spark, library):
+    rng = random.Random(2)
+    rows = [None, [], [1, 2], [2, 1, 28705, 28705], [0], [0, 0, 260]]
+    rows += [[rng.choice([0, 1, 2, rng.randrange(259, 32_000), rng.randrange(259, 32_000)]) for _ in range(rng.randint(0, 9))] for _ in range(300)]
+    broken = [[rng.randrange(0, 400) for _ in range(9)] for _ in range(50)]
+    for part in (rows, broken):
+        table = spark.createDataFrame([(i, r) for i, r in enumerate(part)], "i int, ids array<int>")
+        found = table.select("i", pieces.decoded_pieces(table["ids"], pieces.shared_model(spark))).collect()
+        assert [t for _, t in sorted(map(tuple, found))] == [library.decode(r or []) for r in part]
+
+
 def test_piece_round_trip_of_documents(spark, documents, library, no_documents):
     model = pieces.shared_model(spark)
     encoded = pieces.encode_pieces(documents, model)
