@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from capcost import config as C
 from capcost import schemas
 from capcost.operators import batches, cost, estimate, ingest, quality, raw, recommend, requests, reserved
-from capcost.operators import profile, schedule, utilisation
+from capcost.operators import account_plan, profile, schedule, utilisation
 from capcost.plans import nightly
 from capcost.plans import run as R
 from capcost.sources import tables as T
@@ -405,6 +405,11 @@ def reserved_coverage_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reserved.reserved_coverage_by_hour(_metrics(spark, folder))
 
 
+def account_capacity_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The mode of every base table and the account's reserved levels, chosen together."""
+    return account_plan.account_capacity_plan(_costs(spark, folder))
+
+
 def account_hourly_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return reserved.account_hourly_capacity(_metrics(spark, folder))
 

@@ -95,6 +95,19 @@ RESERVED_COST = T.StructType(
     ]
 )
 
+ACCOUNT_CAPACITY_PLAN = T.StructType(
+    [
+        T.StructField("basetable", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("ondemandcost", T.DoubleType()),
+        T.StructField("provisionedcost", T.DoubleType()),
+        T.StructField("reservedread", T.LongType()),
+        T.StructField("reservedwrite", T.LongType()),
+        T.StructField("accountcost", T.DoubleType()),
+        T.StructField("separatecost", T.DoubleType()),
+    ]
+)
+
 # Metrics rows after the checks: each row with whether it passed and why not.
 CHECKED_METRICS = T.StructType(
     METRICS.fields + [T.StructField("ok", T.BooleanType()), T.StructField("reason", T.StringType())]
