@@ -12,6 +12,7 @@ the defaults listed below and can be passed as keyword arguments.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from capcost import config as C
 from capcost import schemas
-from capcost.operators import batches, cost, estimate, ingest, quality, raw, recommend, requests, reserved
+from capcost import session as S
+from capcost.operators import cost, estimate, ingest, quality, raw, recommend, requests, reserved
 from capcost.operators import account_plan, profile, schedule, utilisation
-from capcost.plans import nightly
+from capcost.plans import daily_estimate, nightly, restatement
 from capcost.plans import run as R
 from capcost.sources import tables as T
 from capcost.sources.store import TableStore
@@ -131,29 +133,33 @@ def ingest_restart_after_stop(
     return store.read(request.destination, schemas.METRICS)
 
 
+def _new_tables(spark: SparkSession) -> str:
+    """A new folder for tables partitioned by day."""
+    return f"{S.store_root(spark).rstrip('/')}/daily-{uuid.uuid4().hex}"
+
+
 def ingest_metrics_append(spark: SparkSession, folder: str) -> DataFrame:
     """The stored metrics table after appending the later delivery."""
-    store = TableStore.for_run(spark)
-    store.adopt("metrics", T.table_path(folder, "metrics"))
-    store.append("metrics", T.metrics_batch(spark, folder))
-    return store.read("metrics", schemas.METRICS)
+    tables = _new_tables(spark)
+    daily_estimate.append_metrics(tables, _metrics(spark, folder))
+    daily_estimate.append_metrics(tables, T.metrics_batch(spark, folder))
+    return daily_estimate.metrics_table(spark, tables)
 
 
 def ingest_metrics_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """The stored metrics table after it is replaced by the later delivery."""
-    store = TableStore.for_run(spark)
-    store.adopt("metrics", T.table_path(folder, "metrics"))
-    store.overwrite("metrics", T.metrics_batch(spark, folder))
-    return store.read("metrics", schemas.METRICS)
+    tables = _new_tables(spark)
+    daily_estimate.append_metrics(tables, _metrics(spark, folder))
+    daily_estimate.replace_metrics(tables, T.metrics_batch(spark, folder))
+    return daily_estimate.metrics_table(spark, tables)
 
 
 def metrics_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored metrics table after merging the later delivery by key."""
-    store = TableStore.for_run(spark)
-    store.adopt("metrics", T.table_path(folder, "metrics"))
-    merged = batches.upsert_rows(store.read("metrics", schemas.METRICS), T.metrics_batch(spark, folder))
-    store.overwrite("metrics", merged)
-    return store.read("metrics", schemas.METRICS)
+    """The stored metrics table after merging the later delivery by key; days without new rows keep their files."""
+    tables = _new_tables(spark)
+    daily_estimate.merge_metrics(tables, _metrics(spark, folder))
+    daily_estimate.merge_metrics(tables, T.metrics_batch(spark, folder))
+    return daily_estimate.metrics_table(spark, tables)
 
 
 def capacity_cost_all_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,17 +283,11 @@ def estimate_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_after_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored estimate after the later delivery is appended (touched series replayed again)."""
-    store = TableStore.for_run(spark)
-    store.adopt("metrics", T.table_path(folder, "metrics"))
-    store.overwrite("metrics_estimate", estimate.estimate_capacity(store.read("metrics", schemas.METRICS)))
-    batch = T.metrics_batch(spark, folder)
-    store.append("metrics", batch)
-    after = batches.estimate_after_append(
-        store.read("metrics_estimate", schemas.ESTIMATE), store.read("metrics", schemas.METRICS), batch
-    )
-    store.overwrite("metrics_estimate", after)
-    return store.read("metrics_estimate", schemas.ESTIMATE)
+    """The stored estimate after the later delivery is appended; only what it changes is replayed again."""
+    tables = _new_tables(spark)
+    daily_estimate.deliver(tables, _metrics(spark, folder))
+    daily_estimate.deliver(tables, T.metrics_batch(spark, folder))
+    return daily_estimate.estimate_table(spark, tables)
 
 
 def scale_in_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,6 +326,13 @@ def cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return _costs(spark, folder)
 
 
+def cost_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours whose stored costs or mode the later delivery changed, before and after."""
+    tables = _new_tables(spark)
+    restatement.restate(tables, _metrics(spark, folder))
+    return restatement.restate(tables, T.metrics_batch(spark, folder))
+
+
 def cost_by_direction(spark: SparkSession, folder: str) -> DataFrame:
     return cost.cost_by_direction(_costs(spark, folder))
 

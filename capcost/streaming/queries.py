@@ -11,10 +11,9 @@ picks up where it left off.
 * Rollups and costs write per-micro-batch partial aggregates through
   `deltas.delta_writer`; readers add the partials up per key. This keeps
   late observations exact without an ever-growing aggregation state.
-* The replay keeps each series' rows in Spark's state store
-  (`applyInPandasWithState`); when a row arrives before rows already seen,
-  the estimates from its position on are recomputed and emitted again, and
-  readers keep the latest emission per series position.
+* The replay brings tables partitioned by day up to date with each micro-batch,
+  replaying only what its rows change. Given a bound on lateness it keeps the
+  rows within that bound in Spark's state store instead.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ from capcost import session as S
 from capcost.functions import columns as X
 from capcost.operators import chunk_state as CS
 from capcost.operators import estimate as E
+from capcost.plans import daily_estimate
 from capcost.sources.store import TableStore
 from capcost.streaming.deltas import accept_new, delta_writer
 
@@ -271,22 +271,25 @@ def start_capacity_estimate(
     max_files: int | None = None, available_now: bool = True, cfg: C.CostConfig = C.DEFAULT,
     lateness: str | None = None,
 ) -> StreamingQuery:
-    """Stream metrics rows through the replay, keeping each series' rows as state.
+    """Stream metrics rows through the replay.
 
-    Without `lateness` every row is kept, so a row however late corrects the
-    estimates after it exactly. With `lateness` (for example "2 hours") the
+    Without `lateness` each micro-batch is a delivery to tables partitioned by
+    day (see `capcost.plans.daily_estimate`): a row, however late, corrects the
+    estimates after it exactly, only what it changes is replayed and written,
+    and Spark holds no state between micro-batches. With `lateness` (for example "2 hours") the
     query tracks an event-time watermark that far behind the newest row; rows
     before it are final and leave the state, which then holds only the
     lateness window of each series plus a small summary, and rows arriving
     behind the watermark are dropped."""
     S.ensure_importable(spark)
     rows = stream(spark, source, schemas.METRICS, max_files).where(X.is_consumed("metric_name") & F.col("unit").isNotNull())
-    if lateness:
-        rows = rows.withWatermark("timestamp", lateness)
+    if not lateness:
+        tables = store.table_path(table)
+        return _start(rows, lambda batch, batch_id: daily_estimate.deliver(tables, batch, f"batch-{batch_id}", cfg), checkpoint, available_now)
+    rows = rows.withWatermark("timestamp", lateness)
     # The event-time column stays in the input: the state function sees the
     # watermark only through it.
     rows = rows.select("name", "metric_name", "statistic", F.unix_micros("timestamp").alias("ts_us"), "unit", "timestamp")
-    bounded = bool(lateness)
 
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         history = pickle.loads(state.get[0]) if state.exists else None
@@ -304,7 +307,7 @@ def start_capacity_estimate(
                 "estunit": hist["est"][p:],
             }
         )
-        if bounded and state.getCurrentWatermarkMs() > 0:
+        if state.getCurrentWatermarkMs() > 0:
             hist = compact_history(hist, state.getCurrentWatermarkMs() * 1000, cfg)
         state.update((pickle.dumps({k: v for k, v in hist.items() if k != "u"}),))
         yield changed
@@ -317,7 +320,9 @@ def start_capacity_estimate(
 
 
 def read_capacity_estimate(store: TableStore, table: str) -> DataFrame:
-    """The latest estimate of every series position."""
+    """The latest estimate of every row streamed so far."""
+    if not store.exists(table):
+        return daily_estimate.estimate_table(store.spark, store.table_path(table))
     schema = T.StructType(REPLAY_OUTPUT.fields + [T.StructField("batch_id", T.LongType())])
     latest = store.read(table, schema).groupBy("name", "metric_name", "i").agg(
         F.max_by(F.struct("statistic", "ts_us", "unit", "unitps", "estunit"), "batch_id").alias("r")
