@@ -1,12 +1,9 @@
-"""Exactly-once micro-batch output into a stored table of per-key deltas.
+"""Exactly-once micro-batch output into partitioned tables.
 
-Each micro-batch writes its own partial result (for example the sums of the
-rows it received) as a new batch of a stored table and records the
-micro-batch id in the same manifest commit. When Spark replays a micro-batch
-after a failure or a restart, the id is already recorded and the write is
-skipped, so nothing is counted twice. Readers combine the deltas per key; the
-table grows by one small batch per micro-batch and no Spark state store has
-to hold running totals, however late an observation arrives.
+Each micro-batch writes partitions that carry its id. When Spark replays a
+micro-batch after a failure or a restart, the same partitions are written
+again, so nothing is counted twice. Readers combine the rows per key; no Spark
+state store has to hold running totals, however late an observation arrives.
 """
 
 from __future__ import annotations
@@ -16,58 +13,35 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capcost.functions import columns as X
+from capcost.sources.daily import read_days, write_parts
 from capcost.sources.store import TableStore
 
-DAY_SECONDS = 86_400
-
 
 def delta_writer(store: TableStore, table: str, transform: Callable[[DataFrame, int], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function appending `transform(batch, batch_id)` to `table` once per micro-batch id."""
+    """A `foreachBatch` function adding `transform(batch, batch_id)` to `table` once per micro-batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.state(table).get("applied_batch", -1):
-            return
-        path = store.write_batch(table, transform(batch, batch_id))
-        version = store.version(table)
-        st = store.state(table)
-        st["batches"] = st["batches"] + [path]
-        st["applied_batch"] = batch_id
-        store.commit(table, st, version)
+        write_parts(transform(batch, batch_id).withColumn("batch", F.lit(batch_id)), store.table_path(table), "batch")
 
     return write
 
 
-def _on_days_of(batch: DataFrame, time: str) -> Column:
-    """A filter for the UTC days on which the micro-batch has rows, as plain bounds that reach the scan."""
-    day_starts = batch.select(F.unix_micros(X.floor_to(time, DAY_SECONDS)).alias("d")).distinct().collect()
-    spans: list[list[int]] = []
-    for start in sorted(r["d"] for r in day_starts if r["d"] is not None):
-        if spans and spans[-1][1] == start:
-            spans[-1][1] += DAY_SECONDS * 1_000_000
-        else:
-            spans.append([start, start + DAY_SECONDS * 1_000_000])
-    within = [(F.col(time) >= F.timestamp_micros(F.lit(a))) & (F.col(time) < F.timestamp_micros(F.lit(b))) for a, b in spans]
-    return reduce(Column.__or__, within, F.col(time).isNull())
-
-
 def accept_new(store: TableStore, table: str, batch: DataFrame, batch_id: int, arrived: str) -> DataFrame:
-    """The distinct rows of a micro-batch that `table` did not hold before it, appended to the table once.
+    """The distinct rows of a micro-batch that no earlier one brought, added to `table` once.
 
-    Equal rows have equal arrival times, so only the stored rows of the days on
-    which the micro-batch's rows arrived are compared, however old those are. A
-    replayed micro-batch gets the rows it was given the first time.
+    The table is partitioned by the day on which rows arrived. Equal rows have
+    equal arrival times, so only the days on which the micro-batch's rows
+    arrived are listed and compared, however old those are. A replayed
+    micro-batch gets the rows it was given the first time.
     """
-    version, state = store.version(table), store.state(table)
-    read = batch.sparkSession.read.schema(batch.schema)
-    if batch_id > state.get("applied_batch", -1):
-        fresh = batch.dropDuplicates()
-        if state["batches"]:
-            seen = read.parquet(*state["batches"]).where(_on_days_of(batch, arrived)).alias("seen")
-            same = reduce(Column.__and__, (F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in batch.columns))
-            fresh = fresh.alias("new").join(seen, same, "left_anti")
-        state["batches"] = state["batches"] + [store.write_batch(table, fresh)]
-        state["applied_batch"] = batch_id
-        store.commit(table, state, version)
-    return read.parquet(state["batches"][-1])
+    spark, path = batch.sparkSession, store.table_path(table)
+    schema = T.StructType([*batch.schema.fields, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+    fresh = batch.dropDuplicates().withColumn("day", X.utc_date(arrived))
+    days = [r["day"] for r in fresh.select("day").distinct().collect()]
+    seen = read_days(spark, path, schema, days).where(F.col("batch") < batch_id).alias("seen")
+    same = reduce(Column.__and__, (F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in fresh.columns))
+    write_parts(fresh.alias("new").join(seen, same, "left_anti").withColumn("batch", F.lit(batch_id)), path, "day", "batch")
+    return read_days(spark, path, schema, days).where(F.col("batch") == batch_id).select(*batch.columns)

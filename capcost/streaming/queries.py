@@ -38,6 +38,7 @@ from capcost.functions import columns as X
 from capcost.operators import chunk_state as CS
 from capcost.operators import estimate as E
 from capcost.plans import daily_estimate
+from capcost.sources.daily import path_exists
 from capcost.sources.store import TableStore
 from capcost.streaming.deltas import accept_new, delta_writer
 
@@ -321,7 +322,7 @@ def start_capacity_estimate(
 
 def read_capacity_estimate(store: TableStore, table: str) -> DataFrame:
     """The latest estimate of every row streamed so far."""
-    if not store.exists(table):
+    if path_exists(store.spark, f"{store.table_path(table)}/estimate"):
         return daily_estimate.estimate_table(store.spark, store.table_path(table))
     schema = T.StructType(REPLAY_OUTPUT.fields + [T.StructField("batch_id", T.LongType())])
     latest = store.read(table, schema).groupBy("name", "metric_name", "i").agg(

@@ -79,6 +79,23 @@ def test_replayed_micro_batch_is_not_written_twice(spark, tiny):
     assert store.read("d", batch.schema).count() == 2 * batch.count()
 
 
+def test_a_micro_batch_compares_only_the_days_it_arrived_on(spark, tiny, tmp_path):
+    from capcost.sources.daily import read_days
+    from capcost.streaming.deltas import accept_new
+
+    store = TableStore(spark, str(tmp_path))
+    dp = tables.datapoints(spark, tiny)
+    days = sorted(r[0] for r in dp.selectExpr("date(received_at)").distinct().collect())
+    accept_new(store, "once", dp, 0, "received_at")
+    read = read_days(spark, store.table_path("once"), dp.schema, days[3:5])
+    assert {f.split("/day=")[1][:10] for f in read.inputFiles()} == {str(d) for d in days[3:5]}
+    late = dp.where(F.to_date("received_at") == F.lit(days[3]))
+    new = late.limit(1).withColumn("value", F.lit(-1.0))
+    for _ in range(2):  # the second time as a replay
+        assert accept_new(store, "once", late.unionByName(new), 1, "received_at").collect() == new.collect()
+    assert_same_rows(spark_pdf(store.read("once", dp.schema)), spark_pdf(dp.distinct().unionByName(new)))
+
+
 def test_replay_with_bounded_lateness_equals_batch(spark, sf001):
     metrics = tables.metrics(spark, sf001)
     src = tempfile.mkdtemp(prefix="capcost-stream-src-")
