@@ -20,7 +20,7 @@ The unit of parallel work is a chunk of a series. A series of ordinary length
 is one chunk. A series with more rows than `replay_split_rows` (or than a
 share of all rows, so that at most `MAX_SPLIT_SERIES` series are split) is cut
 into time chunks holding about `replay_chunk_rows` rows each (at most
-`replay_chunk_seconds` long), so one very large series does not land in one
+`replay_chunk_seconds` long, and shorter where rows are dense), so one very large series does not land in one
 task:
 
 1. every chunk but a series' last is summarised as a transfer -- its exit
@@ -126,11 +126,26 @@ def _split_series(rows: DataFrame, cfg: C.CostConfig) -> DataFrame | None:
     return sizes.where(F.col("rows") > threshold).select(*SERIES, bounded.alias("width"))
 
 
-def _chunk_of(ts: str, width: F.Column) -> F.Column:
-    """Number of the period of `width` microseconds holding `ts`, counted
-    from the epoch (floor, also before it)."""
-    us = F.unix_micros(F.col(ts))
-    return ((us - F.pmod(us, width)) / width).cast("long")
+def _even_chunks(rows: DataFrame, cfg: C.CostConfig) -> DataFrame:
+    """Rows with their `chunk`, named by its start in microseconds; 0 for series without a `width`.
+
+    Chunks start a width apart. One that then holds over twice
+    `replay_chunk_rows` rows, as in a burst, is cut again by the time between
+    its own first and last row, until none does. Only copies of a single
+    timestamp can't be cut."""
+    us = F.unix_micros("timestamp")
+    rows = rows.withColumn("chunk", F.coalesce(us - F.pmod(us, F.col("width")), F.lit(0)))
+    target = cfg.replay_chunk_rows
+    while True:
+        sizes = rows.where(F.col("width").isNotNull()).groupBy(*SERIES, "chunk").agg(
+            F.count(F.lit(1)).alias("_rows"), F.min(us).alias("_first"), F.max(us).alias("_last")
+        )
+        step = F.ceil((F.col("_last") - F.col("_first") + 1) / F.ceil(F.col("_rows") / target)).alias("_step")
+        full = sizes.where((F.col("_rows") > 2 * target) & (F.col("_last") > F.col("_first"))).select(*SERIES, "chunk", "_first", step).checkpoint()
+        if full.isEmpty():
+            return rows.drop("width")
+        within = us - F.pmod(us - F.col("_first"), F.col("_step"))
+        rows = rows.join(full, [*SERIES, "chunk"], "left").withColumn("chunk", F.coalesce(within, "chunk")).drop("_first", "_step")
 
 
 def _context(ctx: str, j: F.Column, width: int) -> F.Column:
@@ -189,10 +204,9 @@ def _chunk_plan(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> tuple[D
     the chunk (`ctx`)."""
     spark = rows.sparkSession
     w2, w15 = cfg.scale_out_rows, cfg.scale_in_rows
+    S.ensure_checkpoint_dir(spark)
     rows = (
-        rows.join(F.broadcast(split), SERIES, "left")
-        .withColumn("chunk", F.when(F.col("width").isNotNull(), _chunk_of("timestamp", F.col("width"))).otherwise(F.lit(0)))
-        .drop("width")
+        _even_chunks(rows.join(F.broadcast(split), SERIES, "left"), cfg)
         # The one shuffle of the rows; the partition count is fixed on purpose:
         # rows are few bytes but each costs Python time, so adaptive execution
         # must not merge the partitions into a handful of tasks by size.
@@ -209,7 +223,6 @@ def _chunk_plan(rows: DataFrame, split: DataFrame, cfg: C.CostConfig) -> tuple[D
     # The numbered rows feed the chunk table, the transfers and the replay.
     # A reliable checkpoint computes them once, keeps their partitioning for
     # all three, and cuts the lineage a lost executor would otherwise replay.
-    S.ensure_checkpoint_dir(spark)
     local = local.checkpoint()
     # Per chunk: its size and last fifteen rates; per series, chunk starts and
     # the fifteen rates before each chunk (every chunk has a row, so the

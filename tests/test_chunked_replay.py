@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -212,3 +212,14 @@ def test_rule_of_every_row_does_not_depend_on_splitting(spark, sf001):
     whole = spark_pdf(E.estimate_with_branches(metrics))
     hourly = replace(C.DEFAULT, replay_split_rows=50, replay_chunk_seconds=3600)
     assert_same_rows(spark_pdf(E.estimate_with_branches(metrics, hourly)), whole, rtol=0, atol=0)
+
+
+def test_a_burst_is_cut_into_chunks_of_even_size(spark):
+    """A made-up month of hourly rows with nine tenths of all rows in one hour."""
+    start, rng = datetime(2026, 3, 1), random.Random(9)
+    at = [start + timedelta(hours=h) for h in range(300)] + [start + timedelta(hours=111, microseconds=rng.randrange(3_600_000_000)) for _ in range(2_700)]
+    df = spark.createDataFrame([(C.CONSUMED_READ, "Sum", t, "a", float(rng.randrange(100_000))) for t in at], schemas.METRICS)
+    cfg = replace(C.DEFAULT, replay_split_rows=500, replay_chunk_rows=100)
+    sizes = [r["count"] for r in E.replay_rows(df, cfg).groupBy("chunk").count().collect()]
+    assert sum(sizes) == 3_000 and max(sizes) <= 200
+    assert sorted(E.estimate_capacity(df, cfg).collect()) == sorted(E.estimate_capacity(df).collect())
