@@ -4,7 +4,9 @@ Every line of a text is a paragraph. A logistic regression over its words and
 word pairs gives the chance of each licence family and of none. The class
 "none" is learnt from paragraphs of the corpus itself, and all chances are
 calibrated on paragraphs that were held out. What it takes for a licence must
-also share most word pairs with one of the family's templates.
+also share most word pairs with one of the family's templates and bear its name.
+A paragraph that speaks of a licence but fits no template is of the class
+"unknown", which is learnt from notices of licences outside the families.
 """
 
 from __future__ import annotations
@@ -25,16 +27,49 @@ TEMPLATES = {
     "all-rights-reserved": ("All rights reserved.", "Copyright, all rights reserved."),
     "apache-2.0": ("Licensed under the Apache License, Version 2.0", "you may not use this file except in compliance with the License"),
     "bsd": ("Released under the BSD License.", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    "boost": ("Distributed under the Boost Software License, Version 1.0",),
     "cc-by": ("Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "cc0": ("Licensed under CC0 1.0.", "dedicated to the public domain under CC0", "This is free and unencumbered software released into the public domain."),
+    "epl": ("subject to the terms of the Eclipse Public License, v. 2.0", "made available under the terms of the Eclipse Public License v2.0"),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    "isc": ("Licensed under the ISC License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     "lgpl": ("licensed under the GNU Lesser General Public License version 3", "under the terms of the GNU Lesser General Public License"),
     "mit": ("Released under the MIT License.", "Licensed under the MIT license", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "mpl": ("subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License 2.0"),
+    "zlib": ("Released under the zlib License.", "This software is provided 'as-is', without any express or implied warranty"),
 }
-FAMILIES = ("none", *TEMPLATES)
+#: Short identifiers of each family, as files and package descriptions name it.
+IDENTIFIERS = {
+    "agpl": ("GNU Affero General Public", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "apache-2.0": ("Apache", "Apache-2.0"),
+    "boost": ("BSL-1.0",),
+    "bsd": ("BSD", "BSD-2-Clause", "BSD-3-Clause"),
+    "cc-by": ("CC-BY-4.0",),
+    "cc-by-nc": ("CC-BY-NC-4.0",),
+    "cc-by-sa": ("CC-BY-SA-4.0",),
+    "cc0": ("CC0-1.0", "Unlicense"),
+    "epl": ("Eclipse Public", "EPL-2.0"),
+    "gpl": ("GNU General Public", "GPL", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "isc": ("ISC",),
+    "lgpl": ("GNU Lesser General Public", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "mit": ("MIT",),
+    "mpl": ("Mozilla Public", "MPL-2.0"),
+    "zlib": ("Zlib",),
+}
+#: Notices that consist of little but an identifier.
+SHORT_FORMS = ("SPDX-License-Identifier: {}", "License: {}", "{} License", "The {} License")
+#: Words of which a family's notice must have one if the template compared with has any.
+NAMES = {"apache-2.0": "apache", "boost": "boost bsl", "bsd": "bsd", "epl": "eclipse epl", "isc": "isc", "mit": "mit", "mpl": "mozilla mpl", "zlib": "zlib"}
+#: Licences outside the families, and how notices speak of them, for the class "unknown".
+OTHERS = ("Artistic-2.0", "Academic Free", "CeCILL", "Common Development and Distribution", "European Union", "Microsoft", "Open Database", "PHP", "PostgreSQL", "Python-2.0", "Ruby", "SIL Open Font", "Sleepycat", "X11")
+OTHER_FORMS = ("Licensed under the {} License", "subject to the terms of the {} Public License, v. 1.1", "distributed under the terms of the {} license", *SHORT_FORMS)
+#: Word pairs that only notices have, and the longest paragraph that starting or ending in "license" makes one.
+SIGNS = ("licensed under", "public license", "license identifier", "license version", "license agreement")
+SIGN_WORDS = 6
+
+FAMILIES = ("none", *TEMPLATES, "unknown")
 #: Words that stand around notices, to vary the training paragraphs.
 BEFORE = ("", "This work is", "This software is", "The text is", "Copyright 2021 The Authors.", "Copyright (c) 2019", "Notice:")
 AFTER = ("", "See the LICENSE file for details.", "http", "or later", "Thanks for reading.")
@@ -99,17 +134,67 @@ def _hashed(text: str) -> np.ndarray:
     return word_hashes(*text_bytes(pa.array([text])), lower=True, plain=True)[0]
 
 
+class Templates(NamedTuple):
+    """All notices that a licence is confirmed by: hashed word pairs and names, one notice after the other."""
+
+    family: np.ndarray
+    short: np.ndarray
+    pairs: np.ndarray
+    pair_starts: np.ndarray
+    names: np.ndarray
+    name_owner: np.ndarray
+
+    def overlaps(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For each family, the largest part of a notice of it found in a paragraph.
+
+        For a short form it is at most the part of the paragraph that is the
+        form. A notice that names its family counts only with such a name.
+        """
+        found = np.add.reduceat(np.isin(self.pairs, pairs), self.pair_starts, dtype=np.int64)
+        size = np.diff(np.append(self.pair_starts, len(self.pairs)))
+        named = np.ones(len(found), bool)
+        named[self.name_owner] = False
+        named[self.name_owner[np.isin(self.names, words)]] = True
+        out = np.zeros(len(FAMILIES))
+        np.maximum.at(out, self.family, named * found / np.where(self.short, np.maximum(size, len(pairs)), size))
+        return out
+
+
+def templates() -> Templates:
+    """The notices and short forms of all families."""
+    notices = []
+    for k, family in enumerate(TEMPLATES, 1):
+        names = _hashed(NAMES.get(family, ""))
+        for text in TEMPLATES[family]:
+            words = _hashed(text)
+            notices.append((k, False, _pairs(words), names[np.isin(names, words)]))
+        notices += [(k, True, _pairs(_hashed(form.format(i))), _hashed(i)) for i in IDENTIFIERS.get(family, ()) for form in SHORT_FORMS]
+    family, short, pairs, names = zip(*notices, strict=True)
+    starts = np.cumsum([0, *(len(p) for p in pairs[:-1])])
+    owner = np.repeat(np.arange(len(names)), [len(n) for n in names])
+    return Templates(np.array(family), np.array(short), np.concatenate(pairs), starts, np.concatenate(names), owner)
+
+
+def _speaks_of_a_license(words: np.ndarray, pairs: np.ndarray, signs: np.ndarray, license_words: np.ndarray) -> bool:
+    """Whether a paragraph has the form of a notice, whatever licence it names."""
+    return bool(np.isin(signs, pairs).any() or (len(words) <= SIGN_WORDS and np.isin(words[[0, -1]], license_words).any()))
+
+
 def training_set(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per paragraph, and its family: varied notices, and the texts' own paragraphs as none.
 
-    Paragraphs of the texts that hold most of a template are left out.
+    Paragraphs of the texts that hold most of a template or speak of a licence are left out.
     """
-    templates = [_pairs(_hashed(t)) for notices in TEMPLATES.values() for t in notices]
+    known, unknown = templates(), len(FAMILIES) - 1
+    signs, license_words = np.concatenate([_pairs(_hashed(t)) for t in SIGNS]), _hashed("license licence")
     examples = [(_hashed(f"{a} {notice} {b}"), k + 1) for k, notices in enumerate(TEMPLATES.values()) for notice in notices for a in BEFORE for b in AFTER]
+    examples += [(_hashed(f"{form.format(i)} {b}"), FAMILIES.index(family)) for family, ids in IDENTIFIERS.items() for i in ids for form in SHORT_FORMS for b in AFTER[:2]]
+    examples += [(_hashed(f"{a} {form.format(name)}"), unknown) for name in OTHERS for form in OTHER_FORMS for a in BEFORE[:4]]
     words, bounds, _, _ = paragraphs(*text_bytes(pa.array(texts, pa.string())))
     for i in range(len(bounds) - 1):
         own = words[bounds[i] : bounds[i + 1]]
-        if not any(np.isin(t, _pairs(own)).mean() >= MIN_OVERLAP for t in templates):
+        pairs = _pairs(own)
+        if not _speaks_of_a_license(own, pairs, signs, license_words) and known.overlaps(own, pairs).max() < MIN_OVERLAP:
             examples.append((own, 0))
     rows = np.zeros((len(examples), BUCKETS), np.float32)
     for row, (own, _) in zip(rows, examples, strict=True):
@@ -119,7 +204,9 @@ def training_set(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_licenses(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, paragraphs_used: int = TRAINING_PARAGRAPHS) -> Model:
     """The classifier, fitted to the templates and to paragraphs of at most so many documents."""
-    texts = docs.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    # Only ids are sorted; the few chosen ones then fetch their texts.
+    chosen = docs.where("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").orderBy(F.xxhash64("line")).limit(paragraphs_used)
     rows, family = training_set([r["line"] for r in lines.collect()])
     held_out = np.arange(len(rows)) % 5 == 0
@@ -144,10 +231,13 @@ def license_notices(docs: DataFrame, model: Model) -> DataFrame:
 
     Returns `doc_id`, `start` and `end` of the paragraph in the text in
     characters (end exclusive), `family`, `chance` (calibrated) and `overlap`,
-    the part of the best template's word pairs found in it. Documents without a
-    notice, null and empty texts have no rows. Other columns are ignored.
+    the part of the best template's word pairs found in it. A notice that fits
+    no template has the family "unknown", and as its chance that of being any
+    licence. Documents without a notice, null and empty texts have no rows;
+    repeated rows have theirs each time. Other columns are ignored.
     """
-    templates = {k + 1: [_pairs(_hashed(t)) for t in notices] for k, notices in enumerate(TEMPLATES.values())}
+    known, unknown = templates(), len(FAMILIES) - 1
+    signs, license_words = np.concatenate([_pairs(_hashed(t)) for t in SIGNS]), _hashed("license licence")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(text: pa.Array) -> pa.Array:
@@ -159,13 +249,20 @@ def license_notices(docs: DataFrame, model: Model) -> DataFrame:
                 continue
             chances = _chances(shared.value, _sums(words, bounds, shared.value.weights))
             for i in np.flatnonzero(1 - chances[:, 0] >= MIN_CHANCE):
-                family = int(chances[i, 1:].argmax()) + 1
-                own = _pairs(words[bounds[i] : bounds[i + 1]])
-                overlap = max(float(np.isin(t, own).mean()) for t in templates[family])
-                if overlap >= MIN_OVERLAP:
-                    row = int(np.searchsorted(offsets, starts[i], "right")) - 1
-                    start, length = (int(np.count_nonzero((data[x:y] & 0xC0) != 0x80)) for x, y in ((offsets[row], starts[i]), (starts[i], ends[i])))
-                    out[row].append({"start": start, "end": start + length, "family": FAMILIES[family], "chance": float(chances[i, family]), "overlap": overlap})
+                own = words[bounds[i] : bounds[i + 1]]
+                pairs = _pairs(own)
+                overlaps = known.overlaps(own, pairs)
+                confirmed = np.flatnonzero(overlaps >= MIN_OVERLAP)
+                if len(confirmed):
+                    family = int(confirmed[chances[i, confirmed].argmax()])
+                    chance, overlap = chances[i, family], overlaps[family]
+                elif _speaks_of_a_license(own, pairs, signs, license_words):
+                    family, chance, overlap = unknown, 1 - chances[i, 0], overlaps.max()
+                else:
+                    continue
+                row = int(np.searchsorted(offsets, starts[i], "right")) - 1
+                start, length = (int(np.count_nonzero((data[x:y] & 0xC0) != 0x80)) for x, y in ((offsets[row], starts[i]), (starts[i], ends[i])))
+                out[row].append({"start": start, "end": start + length, "family": FAMILIES[family], "chance": float(chance), "overlap": float(overlap)})
         kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("family", pa.string()), ("chance", pa.float64()), ("overlap", pa.float64())])
         return pa.array(out, pa.list_(kind))
 

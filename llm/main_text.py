@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 from llm.storage import table
 
 MIN_IMPORTANCE = 0.2
-#: Pages of a host that must have an element before its importance counts.
-MIN_PAGES = 10
+#: Different pages of a host that must have an element before its importance counts.
+MIN_PAGES = 4
 #: Parts into which each host's pages are dealt when they meet what is known of the host.
 HOST_PARTS = 64
 #: Weight of the content in an element's importance; the rest is its presentation's.
@@ -40,6 +39,8 @@ NOISE_WORDS = frozenset(
     "footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: First words of class names that say what a page is about or has elsewhere, as in category-social or has-sidebar.
+ABOUT = frozenset("category cat tag topic type format status has with without no not".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,11 +49,17 @@ PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dl dt dd td th tr tbody
 #: An opening tag ends an open element of these, up to the nearest of the second set.
 CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+#: As in browsers, quotes count after an equals sign, and what is still open at the end of the page runs up to it.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile("[a-z]+")
 
 
+def _declared(names: list[list[str]]) -> bool:
+    """Whether the words of a class, id or role name declare boilerplate."""
+    return any(words and words[0] not in ABOUT and not NOISE_WORDS.isdisjoint(words) for words in names)
+
+
 class Node:
     """An open element: its tag, its place in the style tree, and hashes of its children's tags and of its text so far."""
 
@@ -63,15 +70,16 @@ class Node:
 
 
 def _open(parent: Node, tag: str, attributes: str, first: int) -> Node:
-    words = [w for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[2] or m[3] or m[4] or "").lower())] if attributes else []
+    names = [_WORD.findall(name) for m in _NAMES.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split()] if attributes else []
+    words = [w for name in names for w in name]
     article = tag in ("article", "main") or "main" in words
-    noise = tag in NOISE_TAGS or (tag == "header" and not parent.article) or (not NOISE_WORDS.isdisjoint(words) and tag not in ("html", "body", "main"))
+    noise = tag in NOISE_TAGS or (tag == "header" and not parent.article) or (tag not in ("html", "body", "main", "article") and _declared(names))
     path = hash((parent.path, xxhash.xxh3_64_intdigest(" ".join([tag, *words])))) if tag not in INLINE else parent.path
     return Node(tag, path, parent.noise or noise, parent.article or article, first)
 
 
-def walked(page: str, closed) -> Iterator[tuple[Node, str]]:
-    """Pieces of text of a page with the element they stand in; block ends and line breaks come as a newline.
+def walked(page: str, closed) -> Iterator[tuple[Node, str | None]]:
+    """Pieces of text of a page with the element they stand in; block ends and line breaks come as None.
 
     closed is called with every element when it ends.
     """
@@ -94,7 +102,7 @@ def walked(page: str, closed) -> Iterator[tuple[Node, str]]:
             continue
         tag, block = m[2].lower(), m[2].lower() not in INLINE
         if block:
-            yield stack[-1], "\n"
+            yield stack[-1], None
         if m[1]:
             if any(n.tag == tag for n in reversed(stack)):
                 while stack[-1].tag != tag:
@@ -102,7 +110,7 @@ def walked(page: str, closed) -> Iterator[tuple[Node, str]]:
                 close()
             continue
         ends, within = CLOSES.get(tag, ("p" if block and tag != "br" else "", "article section div td th li blockquote"))
-        for k in range(len(stack) - 1, 0, -1):
+        for k in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[k].tag in ends.split():
                 while len(stack) > k:
                     close()
@@ -134,9 +142,9 @@ def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
     """
     parts: dict[bool, list[str]] = {True: [], False: []}
     for node, text in walked(page or "", lambda _: None):
-        if text == "\n":
-            parts[True].append(text)
-            parts[False].append(text)
+        if text is None:
+            parts[True].append("\n")
+            parts[False].append("\n")
         elif not node.noise and node.path not in low:
             parts[node.article].append(" ".join(text.split("\n")))
     for article in (True, False):
@@ -146,9 +154,12 @@ def main_text(page: str | None, low: frozenset[int] = frozenset()) -> str:
 
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements of the pages with the looks and contents they have there, counted for each host."""
+    """Elements of the pages with the looks and contents they have there, counted for each host.
+
+    first and last are the smallest and largest hash of the pages counted: equal ones are copies of one page.
+    """
     for batch in batches:
-        seen: Counter[tuple[str, int, bool, int]] = Counter()
+        seen: dict[tuple[str, int, bool, int], tuple[int, int, int]] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             looks: dict[int, tuple[int, int]] = {}
 
@@ -159,12 +170,16 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
             for _ in walked(page, add):
                 pass
-            for path, (style, content) in looks.items():
-                seen[host, path, False, style] += 1
-                seen[host, path, True, content] += 1
-        columns = list(zip(*((*key, n) for key, n in seen.items()), strict=True)) or [()] * 5
-        kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["host", "path", "is_content", "value", "pages"])
+            own = xxhash.xxh3_64_intdigest(page) >> 1
+            for path, values in looks.items():
+                for is_content, value in enumerate(values):
+                    key = host, path, bool(is_content), value
+                    n, first, last = seen.get(key, (0, own, own))
+                    seen[key] = n + 1, min(first, own), max(last, own)
+        columns = list(zip(*((*key, *counts) for key, counts in seen.items()), strict=True)) or [()] * 7
+        kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+        names = ["host", "path", "is_content", "value", "pages", "first", "last"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
 def host_of(url: Column) -> Column:
@@ -178,8 +193,10 @@ def site_importance(pages: DataFrame) -> DataFrame:
 
     pages has `host` and `html`. Returns `host`, `path`, `pages` and `importance`.
     """
-    rows = pages.where("host is not null and html is not null").mapInArrow(_tree_rows, "host string, path long, is_content boolean, value long, pages long")
-    values = rows.groupBy("host", "path", "is_content", "value").agg(F.sum("pages").alias("n"))
+    rows = pages.where("host is not null and html is not null").mapInArrow(_tree_rows, "host string, path long, is_content boolean, value long, pages long, first long, last long")
+    # What only copies of one page have counts once, so a page that was stored many times makes no boilerplate.
+    pages_with = F.when(F.min("first") == F.max("last"), 1).otherwise(F.sum("pages"))
+    values = rows.groupBy("host", "path", "is_content", "value").agg(pages_with.alias("n"))
     # The entropy of shares n/m is log m less the mean of log n; in units of log m it lies between 0 and 1.
     m, mean = F.sum("n"), F.sum(F.col("n") * F.log("n")) / F.sum("n")
     each = values.groupBy("host", "path", "is_content").agg(m.alias("pages"), F.when(m > 1, 1 - mean / F.log(m)).otherwise(1.0).alias("entropy"))
@@ -192,6 +209,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     pages has `page_id`, `url` and `html`; other columns are ignored. A null or
     empty page has an empty text. Pages without a host are read on their own.
+    Repeated rows each get the text of their page.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of(F.col("url").cast("string")).alias("host"))
     low = site_importance(pages.select("host", "html")).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))

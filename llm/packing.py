@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
 import pyarrow as pa
@@ -15,36 +15,54 @@ from llm.tokens import shared_ranks, token_counts
 LENGTHS = (2048, 4096, 8192)
 #: What a sequence costs beside its length, in tokens: launching it, its start and end.
 SEQUENCE_COST = 64
+#: Length at which attention, which grows with the square of the length, costs as much as all the rest.
+ATTENTION_LENGTH = 32768
 #: Pieces packed together in one task, about. Only each task's last sequences stay part-filled.
 GROUP_ROWS = 2000
 
 
+def sequence_cost(length: int) -> float:
+    """What it takes to train on a sequence of this length, in tokens."""
+    return SEQUENCE_COST + length + length**2 / ATTENTION_LENGTH
+
+
+def _fill(length: int, sizes: list[int], count: int) -> int:
+    """Tokens in a sequence that takes the largest piece that still fits, again and again, from the first count of the ascending sizes."""
+    room = length
+    while count := bisect_right(sizes, room, 0, count):
+        if not sizes[count - 1]:
+            break
+        count -= 1
+        room -= sizes[count]
+    return length - room
+
+
 def best_fit(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sequence and offset of each piece, and each sequence's length.
 
     The largest pieces go first, each to the open sequence it fills best. Where
-    none has room, the permitted length opens that costs least per token it can
-    expect to hold: its own piece and what is still to come. Last, every
+    none has room, every permitted length is tried on the pieces still to come,
+    and the one opens that costs least per token it would hold. Last, every
     sequence shrinks to the shortest permitted length that holds its pieces.
     """
     lengths = sorted(lengths)
     order = np.argsort(-sizes, kind="stable")
-    left = int(sizes.sum())
+    ascending = np.sort(sizes).tolist()
     room: list[tuple[int, int]] = []
     filled: list[int] = []
     sequence, offset = np.zeros((2, len(sizes)), np.int64)
-    for i in order.tolist():
+    for at, i in enumerate(order.tolist()):
         size = int(sizes[i])
         k = bisect_left(room, (size, -1))
         if k < len(room):
             free, target = room.pop(k)
         else:
-            free = min((n for n in lengths if n >= size), key=lambda n: (n + SEQUENCE_COST) / max(1, min(n, left)))
+            left = len(sizes) - at - 1
+            free = min((n for n in lengths if n >= size), key=lambda n: sequence_cost(n) / max(1, size + _fill(n - size, ascending, left)))
             target = len(filled)
             filled.append(0)
         sequence[i], offset[i] = target, filled[target]
         filled[target] += size
-        left -= size
         insort(room, (free - size, target))
     return sequence, offset, np.array([lengths[bisect_left(lengths, n)] for n in filled], np.int64)
 
@@ -64,6 +82,8 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_rows: int =
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(tokens - 1, F.lit(0)), F.lit(longest).cast("long"))
     pieces = sizes.select("doc_id", tokens.alias("total"), F.explode(starts).alias("first_token"))
     pieces = pieces.select("doc_id", "first_token", F.least(F.col("total") - F.col("first_token"), F.lit(longest)).alias("n_tokens"))
+    # Rows without an id would all hash alike, so their number deals them out. Stored numbers stay the same if a task runs again.
+    pieces = stored(pieces.withColumn("number", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())))
     groups = max(1, -(-pieces.count() // group_rows))
     kind = sizes.schema["doc_id"].dataType.simpleString()
 
@@ -74,7 +94,7 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_rows: int =
         columns = [pa.array(number), pa.array(length[sequence]), pa.array(offset), group["doc_id"], group["first_token"], group["n_tokens"]]
         return pa.table(columns, names=["sequence_id", "sequence_length", "offset", "doc_id", "first_token", "n_tokens"])
 
-    part = F.pmod(F.xxhash64("doc_id", "first_token", "n_tokens"), F.lit(groups)).cast("long")
+    part = F.pmod(F.xxhash64("doc_id", "first_token", "n_tokens", "number"), F.lit(groups)).cast("long")
     schema = f"sequence_id long, sequence_length long, offset long, doc_id {kind}, first_token long, n_tokens long"
     return pieces.withColumn("part", part).groupBy("part").applyInArrow(pack_group, schema)
 
@@ -82,7 +102,7 @@ def pack(sizes: DataFrame, lengths: tuple[int, ...] = LENGTHS, group_rows: int =
 def pack_documents(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> DataFrame:
     """The packing of whole documents, sized in tokens of the multilingual byte-level BPE. A null text has none."""
     ranks = shared_ranks(docs.sparkSession)
-    return pack(stored(docs.select("doc_id", token_counts(F.col("text").cast("string"), ranks).alias("n_tokens"))), lengths)
+    return pack(docs.select("doc_id", token_counts(F.col("text").cast("string"), ranks).alias("n_tokens")), lengths)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +156,36 @@ def test_every_token_gets_a_place(spark):
     assert packing.pack(table.limit(0)).count() == 0
 
 
+def cheapest_packing(sizes: tuple[int, ...], lengths: tuple[int, ...]) -> float:
+    """Least cost of any division of the pieces into sequences."""
+    if not sizes:
+        return 0.0
+    first, rest = sizes[0], sizes[1:]
+    best = np.inf
+    for chosen in itertools.product((False, True), repeat=len(rest)):
+        used = first + sum(n for n, c in zip(rest, chosen, strict=True) if c)
+        if used <= max(lengths):
+            own = min(packing.sequence_cost(n) for n in lengths if n >= used)
+            best = min(best, own + cheapest_packing(tuple(n for n, c in zip(rest, chosen, strict=True) if not c), lengths))
+    return best
+
+
+def test_packing_is_close_to_the_cheapest():
+    rng, lengths, total, best = random.Random(4), (2048, 4096, 8192), 0.0, 0.0
+    for _ in range(60):
+        sizes = tuple(rng.choice([rng.randint(1, 2048), rng.randint(1, 8192)]) for _ in range(6))
+        own = sum(packing.sequence_cost(int(n)) for n in packing.best_fit(np.array(sizes), lengths)[2])
+        cheapest = cheapest_packing(sizes, lengths)
+        assert cheapest - 1e-6 <= own <= 1.5 * cheapest
+        total, best = total + own, best + cheapest
+    assert total <= 1.06 * best
+
+
+def test_every_permitted_length_is_used():
+    sizes = np.random.default_rng(1).lognormal(6.5, 1.2, 2000).astype(int).clip(1, 8192)
+    assert set(packing.best_fit(sizes)[2].tolist()) == set(packing.LENGTHS)
+
+
 # ------------------------------------------------------------------ pages
 
 
@@ -169,17 +201,76 @@ def test_main_text_of_marked_up_pages(spark):
     assert main_text.extract_main_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>one <b>two</b>\n<i>three</i></p>", "one two three"),
+        ('<article class="post category-social"><p>a</p></article>', "a"),
+        ('<div class="content has-sidebar"><p>a</p><div class="left sidebar">b</div><div class="site-footer">c</div></div>', "a"),
+        ("<p title='a > b' data-x=\"<p>\">a</p><p>it's</p>", "a\nit's"),
+        ("<p>a</p><b title='never closed>b</b>", "a"),
+    ],
+)
+def test_main_text_of_odd_markup(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    """Made-up hosts: copies of one page only, and the same beside other pages that share a menu."""
+    page = "<body><div class=top>Menu</div><div class=x><p>Story {}</p></div></body>"
+    rows = [(i, "http://copies.example/", page.format("one")) for i in range(12)]
+    rows += [(20 + i, "http://mixed.example/", page.format(max(0, i - 30))) for i in range(36)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(12)} == {"Menu\nStory one"}
+    assert [got[20 + i] for i in range(36)] == [f"Story {max(0, i - 30)}" for i in range(36)]
+
+
+@pytest.mark.parametrize("part", ["<b ", "<b '", "<!", '<b a="', "<b>", "<p>x"])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    main_text.main_text(part * 20_000)
+    assert time.process_time() - start < 10
+
+
 # ------------------------------------------------------------------ licences
 
 
-def test_license_notices(spark, tiny):
-    docs = spark.read.parquet(f"{tiny}/documents.parquet")
-    model = licenses.fit_licenses(docs, documents=100, paragraphs_used=500)
+@pytest.fixture(scope="module")
+def license_model(spark, tiny):
+    return licenses.fit_licenses(spark.read.parquet(f"{tiny}/documents.parquet"))
+
+
+def test_license_notices(spark, license_model):
     # Made-up documents with notices between other lines.
     texts = [None, "", "é line\nThis program is licensed under the Apache License, Version 2.0.\nend", "the licence of a poet is to apply a mild version", "Released under the MIT License."]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, family string")
-    found = sorted(licenses.license_notices(table, model).collect())
+    found = sorted(licenses.license_notices(table, license_model).collect())
     assert [(r.doc_id, r.family) for r in found] == [(2, "apache-2.0"), (4, "mit")]
     assert texts[2][found[0].start : found[0].end] == texts[2].split("\n")[1]
 
 
+@pytest.mark.parametrize(
+    ("notice", "family"),
+    [
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("# SPDX-License-Identifier: GPL-2.0-only", "gpl"),
+        ("License: Apache-2.0", "apache-2.0"),
+        ("MIT License", "mit"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+        ("This software is provided 'as-is', without any express or implied warranty. In no event", "zlib"),
+        ("subject to the terms of the Eclipse Public License, v. 2.0", "epl"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl"),
+        ("subject to the terms of the Interbase Public License, v. 2.0", "unknown"),
+        ("SPDX-License-Identifier: OFL-1.1", "unknown"),
+        ("Licensed under the Nokia Open Source License", "unknown"),
+        ("He failed the exam for the MIT License and took a poetic licence with the facts", None),
+        ("My driving license expired", None),
+    ],
+)
+def test_families_of_notices(spark, license_model, notice, family):
+    found = licenses.license_notices(spark.createDataFrame([(1, notice)], "doc_id long, text string"), license_model).collect()
+    assert [r.family for r in found] == ([family] if family else [])
+
+
+def test_no_documents_have_no_notices(no_documents, license_model):
+    assert licenses.license_notices(no_documents, license_model).count() == 0
