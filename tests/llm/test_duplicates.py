@@ -96,6 +96,20 @@ def test_exact_repeats_are_found_behind_similar_passages(spark):
     assert {r.doc_id for r in found if copies.get(r.doc_id, "-") in texts[r.doc_id][r.start : r.end]} == set(copies)
 
 
+def test_similar_passages_are_found_behind_unlike_variants(spark):
+    """Made-up passages of 60 words: 20 variants with five other words changed, the original, and a copy with one word changed."""
+    rng, rows = np.random.default_rng(11), []
+    for k in range(40):
+        passage = prose(20000 + k, 60)
+        for v in range(22):
+            own = list(passage)
+            for at in rng.choice(60, 5, replace=False) if v < 20 else [30] if v == 21 else []:
+                own[at] = f"variant{k}x{v}x{at}"
+            rows.append((100 * k + v, " ".join(prose(30000 + 100 * k + v, 30) + own + prose(50000 + 100 * k + v, 30))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found if r.doc_id % 100 == 21}) >= 36
+
+
 def test_similar_passages_share_a_signature():
     """50 words with one changed in the middle: 41 of 51 shingles in common."""
     rng, found = np.random.default_rng(3), 0
