@@ -417,6 +417,11 @@ def account_capacity_plan(spark: SparkSession, folder: str) -> DataFrame:
     return account_plan.account_capacity_plan(_costs(spark, folder))
 
 
+def account_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """What each base table owes of the account's cost, with its part of the reservation's saving."""
+    return reserved.account_chargeback(_metrics(spark, folder))
+
+
 def account_hourly_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return reserved.account_hourly_capacity(_metrics(spark, folder))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from capcost import config as C
 from capcost.functions import columns as X
+from capcost.operators.cost import hourly_ondemand_cost
 
 
 def _summary(hourly: DataFrame, metric: str, unit: str, cfg: C.CostConfig) -> DataFrame:
@@ -188,3 +189,39 @@ def reserved_coverage_by_hour(metrics: DataFrame, levels: DataFrame | None = Non
         (level * rr + uncovered * nr).alias("total_cost"),
         (F.col("unit") * nr).alias("normal_cost"),
     )
+
+
+def account_chargeback(metrics: DataFrame, cfg: C.CostConfig = C.DEFAULT) -> DataFrame:
+    """What each base table owes of the account's cost.
+
+    The account reserves, per direction, the least capacity of any recorded
+    hour. An hour's price is shared by the units each table had provisioned,
+    so all get the same part of the reservation's saving. Consumption in hours
+    without recorded capacity is charged on-demand. Null and negative capacity
+    counts as not recorded. listcost is the capacity's price without a reservation.
+    """
+    hour = ["metric_name", "timestamp"]
+    capacity = (
+        metrics.where(X.is_provisioned("metric_name") & (F.col("unit") >= 0))
+        .groupBy("name", "metric_name", X.hour_start("timestamp").alias("timestamp"))
+        .agg(F.sum("unit").alias("unit"))
+    )
+    hours = capacity.groupBy(*hour).agg(F.sum("unit").alias("total"))
+    least = hours.groupBy("metric_name").agg(F.min("total").alias("least"))
+    normal = X.provisioned_rate("metric_name", cfg)
+    reserved = X.by_direction("metric_name", cfg.reserved_read_rate, cfg.reserved_write_rate, 0.0)
+    price = F.col("least") * reserved + (F.col("total") - F.col("least")) * normal
+    # An hour without any units costs nothing.
+    prices = hours.join(least, "metric_name").select(*hour, F.coalesce(F.try_divide(price, "total"), F.lit(0.0)).alias("price"))
+    table, zero = X.basetable("name").alias("basetable"), F.lit(0.0)
+    provisioned = capacity.join(prices, hour).select(
+        table, (F.col("unit") * F.col("price")).alias("capacitycost"), (F.col("unit") * normal).alias("listcost"), zero.alias("ondemandcost")
+    )
+    recorded = capacity.select("name", "timestamp", X.direction("metric_name").alias("direction"), F.lit(True).alias("recorded"))
+    consumed = hourly_ondemand_cost(metrics, cfg).withColumn("direction", X.direction("metric_name"))
+    ondemand = consumed.join(recorded, ["name", "timestamp", "direction"], "left").select(
+        table, zero.alias("capacitycost"), zero.alias("listcost"), F.when(F.col("recorded").isNull(), F.col("cost")).otherwise(zero).alias("ondemandcost")
+    )
+    costs = ["capacitycost", "listcost", "ondemandcost"]
+    owed = provisioned.unionByName(ondemand).groupBy("basetable").agg(*[F.coalesce(F.sum(c), zero).alias(c) for c in costs])
+    return owed.withColumn("totalcost", F.col("capacitycost") + F.col("ondemandcost"))
