@@ -125,3 +125,22 @@ SELECT basetable, table_cost, index_cost, indexes,
        CASE WHEN table_cost + index_cost <> 0 THEN index_cost / (table_cost + index_cost) END AS index_share
 FROM sums
 """
+
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH RECURSIVE {MODE_CTES},
+hours AS (
+    SELECT basetable, CAST(date_trunc('week', {utc_day('"timestamp"')}) AS DATE) AS week,
+           coalesce(ondemandcost, 0) AS od, coalesce(provisionedcost, 0) AS pc,
+           CASE mode WHEN 'Ondemand' THEN coalesce(ondemandcost, 0) WHEN 'Provisioned' THEN coalesce(provisionedcost, 0) ELSE 0 END AS paid
+    FROM cost_comparison
+),
+weeks AS (SELECT basetable, week, sum(od) AS od, sum(pc) AS pc, sum(paid) AS paid FROM hours GROUP BY ALL),
+chosen AS (
+    SELECT w.*, (SELECT CASE WHEN sum(b.pc) < sum(b.od) THEN 'Provisioned' WHEN count(*) > 0 THEN 'Ondemand' END
+                 FROM weeks b WHERE b.basetable = w.basetable AND b.week < w.week) AS mode
+    FROM weeks w
+)
+SELECT basetable, week, mode, CASE mode WHEN 'Provisioned' THEN pc ELSE od END AS followedcost,
+       od AS ondemandcost, pc AS provisionedcost, paid AS paidcost
+FROM chosen WHERE mode IS NOT NULL
+"""
