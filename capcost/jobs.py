@@ -552,6 +552,11 @@ def streaming_capacity_estimate(spark: SparkSession, folder: str, store: TableSt
     return Q.read_capacity_estimate(store, "estimate_updates")
 
 
+def cost_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each base table's cost changed from one week to the next."""
+    return recommend.cost_change_drivers(_costs(spark, folder))
+
+
 def mode_switches(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.mode_switches(_costs(spark, folder))
 

@@ -144,3 +144,31 @@ SELECT basetable, week, mode, CASE mode WHEN 'Provisioned' THEN pc ELSE od END A
        od AS ondemandcost, pc AS provisionedcost, paid AS paidcost
 FROM chosen WHERE mode IS NOT NULL
 """
+
+COST_CHANGE_DRIVERS_SQL = f"""
+WITH RECURSIVE {MODE_CTES},
+ranked AS (
+    SELECT *, epoch_us("timestamp") // 3600000000 AS hour, row_number() OVER (
+        PARTITION BY name, metric_name, "timestamp" ORDER BY provisionedcost DESC NULLS LAST, mode DESC NULLS LAST) AS place
+    FROM cost_comparison
+),
+hours AS (
+    SELECT basetable, name, metric_name, hour, mode, coalesce(ondemandcost, 0) AS od, coalesce(provisionedcost, 0) AS pc,
+           CASE mode WHEN 'Ondemand' THEN coalesce(ondemandcost, 0) WHEN 'Provisioned' THEN coalesce(provisionedcost, 0) ELSE 0 END AS cost,
+           (SELECT max(hour) FROM ranked) - hour AS age
+    FROM ranked WHERE place = 1
+),
+paired AS (
+    SELECT coalesce(a.basetable, b.basetable) AS basetable, a.cost AS now, b.cost AS before,
+           CASE b.mode WHEN 'Ondemand' THEN a.od WHEN 'Provisioned' THEN a.pc ELSE 0 END AS kept
+    FROM (SELECT * FROM hours WHERE age < 168) a
+    FULL JOIN (SELECT * FROM hours WHERE age BETWEEN 168 AND 335) b
+      ON a.name = b.name AND a.metric_name = b.metric_name AND a.hour = b.hour + 168
+)
+SELECT basetable, sum(coalesce(before, 0)) AS earliercost, sum(coalesce(now, 0)) AS latestcost,
+       sum(CASE WHEN now IS NOT NULL AND before IS NOT NULL THEN kept - before ELSE 0 END) AS usagechange,
+       sum(CASE WHEN now IS NOT NULL AND before IS NOT NULL THEN now - kept ELSE 0 END) AS modechange,
+       sum(CASE WHEN before IS NULL THEN now ELSE 0 END) AS addedcost,
+       sum(CASE WHEN now IS NULL THEN before ELSE 0 END) AS endedcost
+FROM paired GROUP BY basetable
+"""
