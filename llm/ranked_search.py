@@ -200,8 +200,8 @@ def _ranked_block(texts: DataFrame, queries: list[tuple], key: str, limit: int)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for best in _top_documents(batches, shared, weights, (documents, words), limit):
-            columns = [pa.array(best["query"].to_numpy(np.int32)), pa.array(best["doc_id"]), pa.array(best["score"].to_numpy(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, names=["query", "doc_id", "score"])
+            # The ids may come in several chunks, or in none where no document fits a query.
+            yield from pa.table({"query": best["query"].to_numpy(np.int32), "doc_id": pa.array(best["doc_id"]), "score": best["score"].to_numpy(np.int64)}).to_batches()
 
     found = counts.where("n > 0").mapInArrow(search, f"query int, doc_id {kind}, score long")
     names = texts.sparkSession.createDataFrame([(i, q) for i, (q, _) in enumerate(queries)], f"query int, id {key}")

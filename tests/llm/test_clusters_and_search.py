@@ -136,6 +136,20 @@ def test_search_of_nothing(spark, searched):
     assert ranked_search.ranked_documents(docs, asked.limit(0)).collect() == []
 
 
+def test_search_where_most_tasks_hold_no_match(spark):
+    """One document fits; those of all other tasks, read in several batches, have words that no query asks for."""
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "20")
+    docs = spark.createDataFrame([(i, "wanted" if i == 5 else "other words") for i in range(400)], "doc_id long, text string").repartition(4, "doc_id")
+    asked = spark.createDataFrame([(1, "wanted")], "item_id long, text string")
+    try:
+        found = ranked_search.ranked_documents(docs, asked).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert [(r["item_id"], r["rank"], r["doc_id"]) for r in found] == [(1, 1, 5)]
+
+
 def test_queries_share_nodes(searched):
     """Shared terms are added up once: fewer additions than terms, equal sums."""
     rng = np.random.default_rng(4)
