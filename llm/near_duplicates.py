@@ -99,50 +99,37 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, similarity: float) ->
         )
 
 
-def _root(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections of small sets."""
-    flat = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, value, count = np.unique(flat, return_inverse=True, return_counts=True)
-    shared = count[value] > 1
-    value, owner = np.unique(value[shared], return_inverse=True)[1], owner[shared]
-    out = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(value.max(initial=-1)) + 1, 8192):
-        here = (value >= low) & (value < low + 8192)
-        present = np.zeros((len(sets), 8192), np.float32)
-        present[owner[here], value[here] - low] = 1
-        out += present @ present.T
-    return out
-
-
 def _links(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Pairs at the similarity or above, as many as connect all that such pairs connect."""
+    """Pairs at the similarity or above, as many as connect all that such pairs connect.
+
+    One set at a time is compared with those after it that it isn't connected
+    with yet, so memory grows with the sets and not with their pairs.
+    """
     size = np.array([len(s) for s in sets], float)
     # All hashes below one bound make a sketch of every set and of every union of two.
     bound = np.uint64(min(2**64 - 1, UNION_SIZE / np.median(size) * 2**64))
     sketch = [s[: np.searchsorted(s, bound, "right")] for s in sets]
-    kept = np.array([len(s) for s in sketch], float)
-    both = _overlaps(sketch)
-    union = np.maximum(kept[:, None] + kept[None, :] - both, 1)
-    slack = MARGIN * np.sqrt(similarity * (1 - similarity) / union) if bound < np.uint64(2**64 - 1) else 1e-6
-    hopeful = (both / union >= similarity - slack) & (np.minimum.outer(size, size) >= similarity * np.maximum.outer(size, size) - 1e-9)
-    a, b = np.nonzero(np.triu(hopeful | (union < 8), 1))
-    parent, found = list(range(len(sets))), []
-    for k in np.argsort(-(both / union)[a, b], kind="stable"):
-        i, j = int(a[k]), int(b[k])
-        x, y = _root(parent, i), _root(parent, j)
-        if x != y:
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= round(100 * similarity) * (len(sets[i]) + len(sets[j]) - common):
-                parent[max(x, y)] = min(x, y)
-                found.append((i, j))
+    kept = np.array([len(s) for s in sketch])
+    flat, owner = np.concatenate(sketch), np.repeat(np.arange(len(sets)), kept)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    group, found = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        rest = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+        rest = rest[np.minimum(size[i], size[rest]) >= similarity * np.maximum(size[i], size[rest]) - 1e-9]
+        if not len(rest):
+            continue
+        holders = [owner[a:b] for a, b in zip(np.searchsorted(flat, sketch[i]).tolist(), np.searchsorted(flat, sketch[i], "right").tolist(), strict=True) if b - a > 1]
+        both = np.bincount(np.concatenate(holders), minlength=len(sets))[rest] if holders else np.zeros(len(rest))
+        union = np.maximum(kept[i] + kept[rest] - both, 1)
+        slack = MARGIN * np.sqrt(similarity * (1 - similarity) / union) if bound < np.uint64(2**64 - 1) else 1e-6
+        hopeful = np.flatnonzero((both / union >= similarity - slack) | (union < 8))
+        for j in rest[hopeful[np.argsort(-(both / union)[hopeful], kind="stable")]].tolist():
+            if group[i] != group[j]:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= round(100 * similarity) * (len(sets[i]) + len(sets[j]) - common):
+                    group[group == group[j]] = group[i]
+                    found.append((i, j))
     return found
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from text_rows import document_rows, documents, importable, no_documents, prose
 
 from llm.components import connected_components
-from llm.near_duplicates import near_duplicate_groups, retained
+from llm.near_duplicates import _links, near_duplicate_groups, retained
 from llm.near_vectors import _plan, near_vector_groups
 from llm.repeated_passages import compact_windows, repeated_passages, without_repeated_passages
 
@@ -63,6 +65,18 @@ def test_similar_short_texts_always_share_a_key(percent):
                         assert np.isin(retained(a, percent / 100), retained(b, percent / 100)).any()
 
 
+def test_memory_grows_with_the_documents_of_a_large_group():
+    """3,000 near copies of one set, compared without a table of all their pairs."""
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2**64 - 1, 300, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[5:], rng.integers(0, 2**64 - 1, 5, dtype=np.uint64)])) for _ in range(3000)]
+    tracemalloc.start()
+    found = _links(sets, 0.85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2999 and peak < 10 * sum(s.nbytes for s in sets)
+
+
 def test_near_duplicates_of_no_documents(no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
