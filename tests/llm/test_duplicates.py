@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import time
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from text_rows import document_rows, documents, importable, no_documents, prose
 
 from llm.components import connected_components
 from llm.near_duplicates import _links, near_duplicate_groups, retained
 from llm.near_vectors import _plan, near_vector_groups
-from llm.repeated_passages import compact_windows, repeated_passages, without_repeated_passages
+from llm.repeated_passages import _verify, compact_windows, repeated_passages, without_repeated_passages
 
 __all__ = ["document_rows", "documents", "importable", "no_documents"]
 
@@ -136,6 +138,21 @@ def test_similar_passages_share_a_signature():
     assert found >= 990
 
 
+def test_many_pairs_are_compared_at_once():
+    """Made-up neighbours in a column: what one pair shares neither helps nor joins the next one's, and lies where it does alone."""
+    passage = prose(1, 55)
+    here = [" ".join(["é", "é", "é", *passage]), " ".join(passage), None, " ".join(passage[:49]), " ".join([*prose(2, 9), *passage, *prose(3, 70), *passage])] * 300
+    there = [" ".join(passage), " ".join(prose(4, 60)), " ".join(passage), " ".join(passage), " ".join(passage)] * 300
+    began = time.process_time()
+    found = _verify(pa.array(here), pa.array(there), 50, 0.8).to_pylist()
+    together = time.process_time() - began
+    began = time.process_time()
+    alone = [_verify(pa.array([a], pa.string()), pa.array([b], pa.string()), 50, 0.8).to_pylist()[0] for a, b in zip(here, there, strict=True)]
+    assert found == alone and together < (time.process_time() - began) / 2
+    assert [[(s["word"], s["start"], s["n_words"], s["share"]) for s in row] for row in found[:4]] == [[(3, 6, 55, 1.0)], [], [], []]
+    assert [s["word"] for s in found[4]] == [9, 134]
+
+
 def test_repeated_passages_of_no_documents(no_documents):
     assert repeated_passages(no_documents).count() == 0
     assert without_repeated_passages(no_documents).columns == no_documents.columns
