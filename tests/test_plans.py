@@ -57,3 +57,17 @@ def test_minute_windows_stay_within_a_series_day(spark, sf001):
         text = plan(df)
         assert "Window" in text
         assert not whole_series.search(text)
+
+
+def test_metrics_are_grouped_in_shares_that_do_not_grow(spark, monkeypatch):
+    import re
+
+    from capcost import session
+    from capcost.operators import quality
+
+    monkeypatch.setattr(session, "SHARE_ROWS", 500)
+    values = ["concat('m', id % 4) metric_name", "concat('s', id % 2) statistic", "timestamp_seconds(id * 60) timestamp", "concat('t', id % 9) name", "double(id) unit"]
+    rows = spark.range(5000).selectExpr(*values)
+    for df, tasks in ((quality.metrics_distinct(rows), 10),):
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan(df)) == [str(tasks)]
+        assert df.count() == 5000
