@@ -62,12 +62,14 @@ def test_minute_windows_stay_within_a_series_day(spark, sf001):
 def test_metrics_are_grouped_in_shares_that_do_not_grow(spark, monkeypatch):
     import re
 
+    from pyspark.sql import functions as F
+
     from capcost import session
-    from capcost.operators import quality
+    from capcost.operators import batches, quality
 
     monkeypatch.setattr(session, "SHARE_ROWS", 500)
     values = ["concat('m', id % 4) metric_name", "concat('s', id % 2) statistic", "timestamp_seconds(id * 60) timestamp", "concat('t', id % 9) name", "double(id) unit"]
     rows = spark.range(5000).selectExpr(*values)
-    for df, tasks in ((quality.metrics_distinct(rows), 10),):
+    for df, tasks in ((quality.metrics_distinct(rows), 10), (batches.upsert_rows(rows, rows.withColumn("unit", F.col("unit") + 1)), 20)):
         assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan(df)) == [str(tasks)]
         assert df.count() == 5000
