@@ -29,10 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.storage import table
+from llm.words import slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Characters encoded at once.
-SLICE_CHARS = 1 << 21
+#: Characters cut into words at once, and how many such slices share the pieces of their words.
+SLICE_CHARS, SLICES_TOGETHER = 1 << 21, 32
+#: Bytes of different words merged at once.
+WORD_BYTES = 1 << 18
 
 _NONE = np.int64(np.iinfo(np.int64).max)
 _MERGED = -1
@@ -176,8 +179,8 @@ def word_pieces(words: list[str], model: PieceModel) -> tuple[np.ndarray, np.nda
     return ids.astype(np.int32), bounds
 
 
-def _encoded_slice(texts: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of normalised texts, none of them empty, one after another, and how many each has."""
+def _words(texts: list[str], model: PieceModel) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of normalised texts, none of them empty, one after another, and the len+1 bounds of each text's."""
     joined = "".join(texts)
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     bounds = np.cumsum([0, *map(len, texts)])
@@ -188,13 +191,32 @@ def _encoded_slice(texts: list[str], model: PieceModel) -> tuple[np.ndarray, np.
     # Words as an Arrow column, to find the different ones.
     width = 1 + (points > 0x7F).astype(np.int32) + (points > 0x7FF) + (points > 0xFFFF)
     offsets = np.append(0, np.cumsum(width))[places].astype(np.int32)
-    column = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(offsets), pa.py_buffer(joined.encode())).dictionary_encode()
-    ids, ends = word_pieces(column.dictionary.to_pylist(), model)
-    word = column.indices.to_numpy()
-    sizes = np.diff(ends)[word]
-    last = np.cumsum(sizes)
-    out = ids[np.repeat(ends[word] - (last - sizes), sizes) + np.arange(last[-1])]
-    return out, np.diff(np.append(0, last)[np.searchsorted(places, bounds)])
+    column = pa.StringArray.from_buffers(len(places) - 1, pa.py_buffer(offsets), pa.py_buffer(joined.encode()))
+    return column.dictionary_encode(), np.searchsorted(places, bounds)
+
+
+def _different_pieces(words: pa.Array, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all words one after another, and the len+1 bounds of each word's, found for some words at a time."""
+    ids, sizes = [], [np.zeros(1, np.int64)]
+    for a, b in slices(text_bytes(words)[1], WORD_BYTES):
+        some, bounds = word_pieces(words.slice(a, b - a).to_pylist(), model)
+        ids.append(some)
+        sizes.append(np.diff(bounds))
+    return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+
+def _encoded_words(columns: list[pa.DictionaryArray], model: PieceModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each column of words, their piece ids one after another, and the len+1 bounds of each word's.
+
+    A word that stands in several columns is encoded once.
+    """
+    together = pa.chunked_array(columns).unify_dictionaries().chunks
+    ids, ends = _different_pieces(together[0].dictionary, model)
+    for column in together:
+        word = column.indices.to_numpy()
+        sizes = np.diff(ends)[word]
+        last = np.cumsum(sizes)
+        yield ids[np.repeat(ends[word] - (last - sizes), sizes) + np.arange(last[-1])], np.append(0, last)
 
 
 def _parts(text: str, model: PieceModel, size: int) -> Iterator[str]:
@@ -220,22 +242,31 @@ def encoded_texts(texts: list[str | None], model: PieceModel, size: int = SLICE_
     counts = np.zeros(len(texts), np.int64)
     flat: list[np.ndarray] = []
     waiting: list[tuple[int, str]] = []
+    cut: list[tuple[pa.DictionaryArray, np.ndarray, list[int]]] = []
 
-    def encode() -> None:
-        ids, n = _encoded_slice([part for _, part in waiting], model)
-        flat.append(ids)
-        np.add.at(counts, [i for i, _ in waiting], n)
+    def find_words() -> None:
+        cut.append((*_words([part for _, part in waiting], model), [i for i, _ in waiting]))
         waiting.clear()
 
+    def encode() -> None:
+        for (ids, ends), (_, bounds, rows) in zip(_encoded_words([c[0] for c in cut], model), cut, strict=True):
+            flat.append(ids)
+            np.add.at(counts, rows, np.diff(ends[bounds]))
+        cut.clear()
+
     held = 0
     for i, text in enumerate(texts):
         for part in _parts(model.processor.normalize(text) if text else "", model, size):
             waiting.append((i, part))
             held += len(part)
             if held >= size:
-                encode()
+                find_words()
                 held = 0
+            if len(cut) == SLICES_TOGETHER:
+                encode()
     if waiting:
+        find_words()
+    if cut:
         encode()
     offsets = np.append(0, np.cumsum(counts + 2))
     out = np.empty(offsets[-1], np.int32)

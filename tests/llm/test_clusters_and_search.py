@@ -185,6 +185,13 @@ def test_pieces_equal_those_of_merging_pair_by_pair(library, model, alphabet):
     assert pieces.encoded_texts(texts[:60], model, size=23).to_pylist() == expected[:60]
 
 
+def test_a_word_of_many_texts_is_merged_once(library, model, monkeypatch):
+    texts, merged, word_pieces = ["the thing and the other thing", "another thing", "the end"] * 9, [], pieces.word_pieces
+    monkeypatch.setattr(pieces, "word_pieces", lambda words, known: merged.extend(words) or word_pieces(words, known))
+    assert pieces.encoded_texts(texts, model, size=20).to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
+    assert len(merged) == len(set(merged))
+
+
 def test_any_pieces_decode_as_in_the_library(spark, library):
     rng = random.Random(2)
     rows = [None, [], [1, 2], [2, 1, 28705, 28705], [0], [0, 0, 260]]
