@@ -79,3 +79,23 @@ def test_nightly_history_goes_on_after_a_stop_and_ends_like_a_single_run(spark,
     single = spark_pdf(recommend.mode_recommendation(cost.cost_comparison(metrics)))
     final = whole[whole["run_date"] == whole["run_date"].max()].drop(columns="run_date")
     assert_same_rows(final[schemas.MODE_RECOMMENDATION.names], single[schemas.MODE_RECOMMENDATION.names])
+
+
+def test_nights_of_a_grown_table_replay_only_what_arrived_and_give_the_same_history(spark, monkeypatch):
+    minutes = pd.date_range("2026-03-02", periods=4 * 48, freq="30min", tz="UTC")
+    rows = [("ConsumedReadCapacityUnits", name, None, ts, float(i % 37 * 60), ts) for name in ("orders", "users") for i, ts in enumerate(minutes)]
+    rows += [("ProvisionedReadCapacityUnits", "users", None, ts, 5.0, ts) for ts in minutes[::2]]
+    late = pd.Timestamp("2026-03-03 10:10", tz="UTC")
+    rows.append(("ConsumedReadCapacityUnits", "orders", None, late, 90_000.0, late + pd.Timedelta(days=2)))
+    points = spark.createDataFrame(pd.DataFrame(rows, columns=["metric_name", "table_name", "index_name", "ts", "value", "received_at"]), "metric_name string, table_name string, index_name string, ts timestamp, value double, received_at timestamp")
+    expected = spark_pdf(nightly.run_nights(TableStore.for_run(spark), points))
+
+    def files(store):
+        return {f for (f,) in spark.read.parquet(f"{store.root}/by_day/estimate").where("day = '2026-03-02'").select(F.input_file_name()).distinct().collect()}
+
+    monkeypatch.setattr(nightly, "SMALL_ROWS", 150)
+    store = TableStore.for_run(spark)
+    nightly.run_nights(store, points, nights=2)
+    first_day = files(store)
+    assert_same_rows(spark_pdf(nightly.run_nights(store, points)), expected)
+    assert first_day and files(store) == first_day
